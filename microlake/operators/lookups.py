@@ -1,0 +1,29 @@
+"""Small, size-checked lookups that are safe to ship to every task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def collect_bounded(df: DataFrame, max_rows: int) -> list:
+    """Collect a small result, failing instead of pulling an unbounded one to the driver."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup has more than {max_rows} rows; refusing to collect it")
+    return rows
+
+
+def literal_map(pairs: Sequence[tuple], value_type: str | None = None) -> Column:
+    """A literal ``map`` column from (key, value) pairs; NULL keys are skipped."""
+    items = []
+    for k, v in pairs:
+        if k is None:
+            continue
+        val = F.lit(v) if value_type is None else F.lit(v).cast(value_type)
+        items.extend([F.lit(k), val])
+    if not items:
+        return F.create_map().cast(f"map<string,{value_type or 'string'}>")
+    return F.create_map(*items)
