@@ -50,3 +50,13 @@ def replicate(df: DataFrame, n: int) -> DataFrame:
 def rebalance(df: DataFrame, n: int | None = None) -> DataFrame:
     """Spread rows evenly over tasks; rows are unchanged. Opt-in, since it shuffles every row."""
     return df.repartition(n) if n else df.hint("rebalance")
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the input has fewer partitions.
+
+    Meant for CPU-heavy per-row steps (Python batches) after a scan of a few large files; a scan
+    that already yields enough splits, as any large table does, is left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -21,7 +21,7 @@ from microlake.operators.shape import nest_columns
 from microlake.operators.windows import change_versions
 from microlake.plans import layouts as L
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import overwrite_table, partition_schema, read_partitioned, replace_partition
+from microlake.sources.lake import overwrite_table, partition_schema, read_partitioned, replace_partitions
 
 YEAR = L.CENSUS_YEAR
 PREFIX_RULES = (("QT_", digits_to_int), ("DT_", parse_compact_date))
@@ -233,10 +233,11 @@ def silver_census(df: DataFrame) -> DataFrame:
 
 
 def load_census_silver(df: DataFrame, table_path: str, years) -> None:
-    """Load census years into the year-partitioned silver table, one partition at a time."""
+    """Load census years into the year-partitioned silver table; each listed year is replaced
+    whole, all of them in one write pass."""
+    years = list(years)
     silver = silver_census(df)
-    for year in years:
-        replace_partition(silver.where(F.col("ANO_CENSO") == year), table_path, "ANO_CENSO", year)
+    replace_partitions(silver.where(F.col("ANO_CENSO").isin(years)), table_path, "ANO_CENSO", years)
 
 
 def census_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from microlake.functions.numbers import digits_to_int
 from microlake.operators.aggregates import map_by_group
 from microlake.operators.lookups import collect_bounded
+from microlake.operators.shape import spread_to_cores
 from microlake.operators.windows import dense_renumber, keep_first
 from microlake.plans import layouts as L
 from microlake.plans.exam import PRESENT, exam_rows, file_year, sheet_columns, subject_sheets
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import partition_schema, read_partitioned, replace_partition
+from microlake.sources.lake import partition_schema, read_partitioned, replace_partitions
 from microlake.sources.text import parse_delimited_lines
 
 ITEM_KEY = ["CO_ITEM", "CO_POSICAO", "CO_PROVA", "SOURCE_FILE"]
@@ -55,10 +56,11 @@ def silver_items(items: DataFrame) -> DataFrame:
 
 
 def load_items_silver(items: DataFrame, table_path: str, years) -> None:
-    """Load editions into the year-partitioned silver table, replacing one year at a time."""
+    """Load editions into the year-partitioned silver table; each listed year is replaced whole,
+    all of them in one write pass."""
+    years = list(years)
     silver = silver_items(items)
-    for year in years:
-        replace_partition(silver.where(F.col("ANO_PROVA") == year), table_path, "ANO_PROVA", year)
+    replace_partitions(silver.where(F.col("ANO_PROVA").isin(years)), table_path, "ANO_PROVA", years)
 
 
 def read_items_silver(spark: SparkSession, table_path: str, like: DataFrame) -> DataFrame:
@@ -211,38 +213,45 @@ def booklet_parameters(items: DataFrame) -> DataFrame:
     return one.groupBy("ANO_PROVA", "area", "CO_PROVA").agg(e.alias("itens"))
 
 
-def _grid_theta(batch: pd.DataFrame) -> pd.DataFrame:
+def _booklet_matrices(entries: list) -> tuple | None:
+    """Usable items of one booklet as (0-based sheet positions, keys, ln P, ln(1 - P)) on the grid."""
+    usable = [e for e in entries if e["ok"]]
+    if not usable:
+        return None
+    pos = np.array([e["idx"] for e in usable], dtype=np.int64) - 1
+    key = np.array([e["TX_GABARITO"] or "" for e in usable], dtype="U1")
+    a = np.array([e["NU_PARAM_A"] for e in usable], dtype=float)[:, None]
+    b = np.array([e["NU_PARAM_B"] for e in usable], dtype=float)[:, None]
+    c = np.array([e["NU_PARAM_C"] for e in usable], dtype=float)[:, None]
+    p = c + (1.0 - c) / (1.0 + np.exp(-a * (THETA_GRID[None, :] - b)))
+    with np.errstate(divide="ignore"):
+        lp, lq = np.log(p), np.log(1.0 - p)
+    # ln 0 is minus infinity; a huge finite floor keeps 0 * ln 0 at 0 inside the matrix product.
+    return pos, key, np.maximum(lp, -1e300), np.maximum(lq, -1e300)
+
+
+def grid_theta(batch: pd.DataFrame, booklets: dict) -> pd.DataFrame:
     """Grid maximum-likelihood ability for each row of a batch, one matrix product per booklet.
 
     The log-likelihood at every grid point is ``right @ ln P + wrong @ ln(1 - P)``, with ``right``
-    and ``wrong`` the 0/1 matrices of used items answered correctly and incorrectly.
+    and ``wrong`` the 0/1 matrices of used items answered correctly and incorrectly; the first
+    (smallest) maximising grid point wins.
     """
     n = len(batch)
     itens = np.zeros(n, dtype=np.int32)
     prof = np.full(n, np.nan)
-    grid = THETA_GRID[None, :]
     groups = batch.groupby(["NU_ANO", "area", "CO_PROVA"], dropna=False, sort=False).indices
-    for rows in groups.values():
-        entries = batch["itens"].iloc[rows[0]]
-        if entries is None or len(entries) == 0:
+    for gkey, rows in groups.items():
+        mats = booklets.get(gkey)
+        if mats is None:
             continue
-        ok = np.array([bool(e["ok"]) for e in entries])
-        if not ok.any():
-            continue
-        entries = [e for e, k in zip(entries, ok) if k]
-        pos = np.array([e["idx"] for e in entries], dtype=np.int64) - 1
-        key = np.array([e["TX_GABARITO"] or "" for e in entries], dtype="U1")
-        a = np.array([e["NU_PARAM_A"] for e in entries], dtype=float)[:, None]
-        b = np.array([e["NU_PARAM_B"] for e in entries], dtype=float)[:, None]
-        c = np.array([e["NU_PARAM_C"] for e in entries], dtype=float)[:, None]
-        p = c + (1.0 - c) / (1.0 + np.exp(-a * (grid - b)))
-        lp = np.log(np.maximum(p, 1e-300))
-        lq = np.log(np.maximum(1.0 - p, 1e-300))
+        pos, key, lp, lq = mats
         sheets = batch["respostas"].iloc[rows].tolist()
         width = max(int(pos.max()) + 1, max(len(x) for x in sheets))
-        chars = np.array([x.ljust(width, "\0") for x in sheets], dtype=f"U{width}").view("U1").reshape(len(sheets), width)
+        chars = np.array([x.ljust(width, "#") for x in sheets], dtype=f"U{width}").view("U1").reshape(len(sheets), width)
+        padded = np.array([len(x) for x in sheets])[:, None] <= pos[None, :]
         picked = chars[:, pos]
-        used = (picked != "9") & (picked != "\0")
+        used = (picked != "9") & ~padded
         right = (used & (picked == key[None, :])).astype(float)
         wrong = used.astype(float) - right
         ll = right @ lp + wrong @ lq
@@ -256,31 +265,34 @@ def _grid_theta(batch: pd.DataFrame) -> pd.DataFrame:
             "NU_ANO": batch["NU_ANO"].values,
             "area": batch["area"].values,
             "itens": itens,
-            "proficiencia": prof,
+            "proficiencia": pd.array(prof, dtype="Float64"),
         }
     )
 
 
-def irt_ability_estimate(spark: SparkSession, data_dir: str, max_booklets: int = 100_000) -> DataFrame:
+def irt_ability_estimate(spark: SparkSession, data_dir: str, max_booklets: int = 20_000) -> DataFrame:
     """Grid maximum-likelihood ability (500 + 100 theta, theta on -4.00..4.00) per exam row and
     attended subject, from the sheet and the bank's three-parameter item model.
 
-    The booklet table (one bounded row per booklet) is broadcast after its row count is checked;
-    beyond ``max_booklets`` it is shuffle-joined instead. Likelihoods are computed in Arrow
-    batches; proficiency is NULL where no item is usable.
+    The booklet parameters (one row of at most 50 items per booklet) are collected once, after
+    their row count is checked against ``max_booklets``, and shipped to the Python workers with
+    the task closure; the sheets themselves stream through Arrow batches and never leave the
+    executors. Proficiency is NULL where no item is usable.
     """
     sheets = subject_sheets(exam_rows(spark, data_dir, sheet_columns(False)), with_scores=False)
     attended = sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()).select(
         "NU_INSCRICAO", "NU_ANO", "area", "CO_PROVA", "respostas"
     )
-    params = booklet_parameters(bank(spark, data_dir)).withColumnRenamed("ANO_PROVA", "NU_ANO")
-    side = F.broadcast(params) if params.count() <= max_booklets else params
-    joined = attended.join(side, on=["NU_ANO", "area", "CO_PROVA"], how="left")
+    params = collect_bounded(booklet_parameters(bank(spark, data_dir)), max_booklets)
+    raw = {(r["ANO_PROVA"], r["area"], r["CO_PROVA"]): [e.asDict() for e in r["itens"]] for r in params}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mats = {}
+        for k, entries in raw.items():
+            m = _booklet_matrices(entries)
+            if m is not None:
+                mats[k] = m
         for batch in batches:
-            out = _grid_theta(batch)
-            out["proficiencia"] = out["proficiencia"].astype(object).where(out["proficiencia"].notna(), None)
-            yield out
+            yield grid_theta(batch, mats)
 
-    return joined.mapInPandas(run, "NU_INSCRICAO string, NU_ANO string, area string, itens int, proficiencia double")
+    return spread_to_cores(attended).mapInPandas(run, "NU_INSCRICAO string, NU_ANO string, area string, itens int, proficiencia double")

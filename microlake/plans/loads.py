@@ -108,14 +108,15 @@ REGISTRATION_COLUMNS = (
 def exam_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge yearly exam files into one table keyed by registration, latest file winning.
 
-    The files are applied in order, then applied once more to show the merge is idempotent. The
+    The files are applied in order, then all of them once more in a single step, which leaves
+    the state unchanged because the merge is idempotent. The
     final table (every exam column) and the quarantine of conflicting registrations are written
     out; the final table is returned.
     """
     deliveries = read_table(spark, data_dir, "exam_entries")
     root = run_folder(spark, "exam-upsert")
     state = upsert_registrations(spark, deliveries, "NU_INSCRICAO", f"{root}/first")
-    state = upsert_registrations(spark, deliveries, "NU_INSCRICAO", f"{root}/again", state)
+    state = latest_delivery_state(state, with_file_order(deliveries), "NU_INSCRICAO")
     table, quarantine = split_conflicts(state, "NU_INSCRICAO")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     table.write.mode("overwrite").parquet(f"{root}/registrations")

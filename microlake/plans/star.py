@@ -19,7 +19,7 @@ from microlake.plans.census import census, census_city_year_build, gold_city_yea
 from microlake.plans.exam import eligible, exam_rows, with_correct_counts
 from microlake.plans.items import load_items_silver, silver_items
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import overwrite_table, partition_schema, read_partitioned, replace_partition
+from microlake.sources.lake import overwrite_table, partition_schema, read_partitioned, replace_partitions
 
 PRESENT_LABEL = L.ATTENDANCE["1"]
 
@@ -51,10 +51,11 @@ def silver_exam(df: DataFrame) -> DataFrame:
 
 
 def load_exam_silver(df: DataFrame, table_path: str, years) -> None:
-    """Load editions into the silver exam table; an edition holds the rows whose ``NU_ANO`` is it."""
+    """Load editions into the silver exam table in one write pass; an edition holds the rows
+    whose ``NU_ANO`` is it, from whichever file they came."""
+    years = list(years)
     silver = silver_exam(df)
-    for year in years:
-        replace_partition(silver.where(F.col("ANO_PROVA") == year), table_path, "ANO_PROVA", year)
+    replace_partitions(silver.where(F.col("ANO_PROVA").isin(years)), table_path, "ANO_PROVA", years)
 
 
 def read_exam_silver(spark: SparkSession, table_path: str, like: DataFrame) -> DataFrame:

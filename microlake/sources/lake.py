@@ -73,24 +73,30 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, table
     return spark.read.format(table_format).schema(schema).load(path)
 
 
-def replace_partition(
-    df: DataFrame, path: str, column: str, value: str, table_format: str = "parquet"
+def replace_partitions(
+    df: DataFrame, path: str, column: str, values, table_format: str = "parquet"
 ) -> None:
-    """Idempotently reload one partition (e.g. one year); other partitions stay untouched.
+    """Idempotently reload some partitions (e.g. years) in one write; others stay untouched.
 
     Guards, checked before anything is replaced:
 
     - an empty input is rejected (a dynamic overwrite would otherwise leave the old data);
-    - a row whose ``column`` is not ``value`` fails the write job itself, so nothing is
+    - a row whose ``column`` is not among ``values`` fails the write job itself, so nothing is
       committed (the check runs inside the single write pass, not as an extra scan);
     - a data schema that differs from the stored table's is rejected.
 
-    Parquet gives no atomic commit across partitions; with Delta the same call writes with
-    ``replaceWhere``.
+    Every listed value must have rows: a listed partition with none would silently keep its old
+    contents, so loading it is refused as an empty load. Parquet gives no atomic commit across
+    partitions; with Delta the same call writes with ``replaceWhere``.
     """
+    values = [str(v) for v in values]
+    if not values:
+        raise ValueError("no partition values to replace")
     spark = df.sparkSession
-    if df.isEmpty():
-        raise ValueError(f"refusing to replace {column}={value} with an empty input")
+    present = {r[0] for r in df.where(F.col(column).isin(values)).select(column).distinct().limit(len(values) + 1).collect()}
+    missing = [v for v in values if v not in present]
+    if missing:
+        raise ValueError(f"refusing to replace {column}={missing} with an empty input")
     data_fields = [f for f in df.schema.fields if f.name != column]
     stored = _table_schema(spark, path, table_format)
     if stored is not None:
@@ -99,12 +105,13 @@ def replace_partition(
             raise ValueError(f"schema of the load differs from the table at {path}")
     checked = df.withColumn(
         column,
-        F.when(F.col(column) == F.lit(value), F.col(column)).otherwise(
-            F.raise_error(F.concat(F.lit(f"row outside {column}={value}: "), F.coalesce(F.col(column).cast("string"), F.lit("NULL"))))
+        F.when(F.col(column).isin(values), F.col(column)).otherwise(
+            F.raise_error(F.concat(F.lit(f"row outside the loaded {column} values: "), F.coalesce(F.col(column).cast("string"), F.lit("NULL"))))
         ),
     )
     if table_format == "delta":
-        write_table(checked, path, "overwrite", "delta", column, {"replaceWhere": f"{column} = '{value}'"})
+        where = f"{column} IN ({', '.join(repr(v) for v in values)})"
+        write_table(checked, path, "overwrite", "delta", column, {"replaceWhere": where})
     else:
         (
             checked.write.format(table_format)
@@ -115,6 +122,11 @@ def replace_partition(
         )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str, table_format: str = "parquet") -> None:
+    """Idempotently reload one partition (e.g. one year); see :func:`replace_partitions`."""
+    replace_partitions(df, path, column, [value], table_format)
+
+
 def overwrite_table(df: DataFrame, path: str, table_format: str = "parquet", partition_by=None) -> None:
     """Full rebuild in which the schema may change (static overwrite)."""
     opts = {"overwriteSchema": "true"} if table_format == "delta" else None
