@@ -3,9 +3,10 @@
 ``fold(x)`` is Unicode NFKD decomposition with combining marks removed, then upper case; no
 trimming, and NULL stays NULL. Spark has no NFKD function, so the native version is a
 ``translate`` table plus a few ``replace`` calls for characters that expand to several, both
-generated at import time from :mod:`unicodedata` over the Latin blocks. That is exact for any
-text made only of those blocks (which covers everything an ISO-8859-1 file can hold); other
-characters pass through unchanged apart from upper-casing. :func:`fold_accents_exact` is an
+generated at import time from :mod:`unicodedata` over the Latin blocks. That is exact for
+Latin-1 and Latin Extended-A text (everything an ISO-8859-1 file can hold, and more); in other
+blocks the decomposition is the same but upper-casing follows the JVM's Unicode tables, which
+can trail Python's by a version. :func:`fold_accents_exact` is an
 Arrow-batched pandas UDF for arbitrary Unicode.
 """
 
