@@ -147,7 +147,7 @@ def sheet_items(items: DataFrame) -> DataFrame:
 
 def sheet_characters(sheets: DataFrame) -> DataFrame:
     """Explode answer sheets of attended tests to ``(NU_ANO, area, CO_PROVA, idx, ch)`` rows."""
-    attended = sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull())
+    attended = spread_to_cores(sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()))
     chars = attended.select("NU_ANO", "area", "CO_PROVA", F.posexplode(F.split("respostas", "")).alias("pos", "ch"))
     return chars.where(F.length("ch") == 1).select("NU_ANO", "area", "CO_PROVA", (F.col("pos") + 1).alias("idx"), "ch")
 

@@ -193,3 +193,13 @@ def test_irt_ability_brute_force(spark, small_dir):
             if checked >= 150:
                 return
     pytest.fail("too few candidates to check")
+
+
+def test_item_calibration_tracks_bank_parameters(spark, mid_dir):
+    from microlake.plans.calibration import item_parameter_calibration
+
+    fits = item_parameter_calibration(spark, mid_dir).where("NU_PARAM_A IS NOT NULL AND respostas >= 100").toPandas()
+    assert len(fits) > 100
+    assert fits[["b", "NU_PARAM_B"]].corr().iloc[0, 1] > 0.8
+    assert fits[["a", "NU_PARAM_A"]].corr().iloc[0, 1] > 0.4
+    assert ((fits.c >= 0) & (fits.c <= 0.5)).all()
