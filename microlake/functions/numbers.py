@@ -16,9 +16,10 @@ def digits_to_int(col: Column | str) -> Column:
 
 
 def plain_decimal(col: Column | str) -> Column:
-    """The value as ``double`` if it is a plain decimal number with ``.`` as separator.
+    """The value as ``double`` if it is a decimal number with ``.`` as separator.
 
-    ``'1,25'``, ``'n/d'``, ``'x'`` and empty strings give NULL.
+    An exponent is accepted (``'3e-05'`` is how some writers print 0.00003); ``'1,25'``,
+    ``'n/d'``, ``'x'`` and empty strings give NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))

@@ -43,10 +43,14 @@ def align_layouts(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFr
 
 
 def csv_versioned_scan(
-    spark: SparkSession, paths_by_layout: Mapping[str, Sequence[str]], schemas: Mapping[str, T.StructType], columns: Sequence[str]
+    spark: SparkSession,
+    paths_by_layout: Mapping[str, Sequence[str]],
+    schemas: Mapping[str, T.StructType],
+    columns: Sequence[str],
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One typed scan per layout, aligned by name to ``columns``."""
-    frames = [csv_typed_scan(spark, list(paths), schemas[name]) for name, paths in paths_by_layout.items() if paths]
+    frames = [csv_typed_scan(spark, list(paths), schemas[name], options) for name, paths in paths_by_layout.items() if paths]
     return align_layouts(frames, columns)
 
 

@@ -28,7 +28,7 @@ def test_items_csv_parse_brute_force(spark, small_dir):
         for k, (_, typ) in enumerate(ITEM_COLUMNS):
             v = fields[k] if k < len(fields) and fields[k] != "" else None
             if typ == "double" and v is not None:
-                v = float(v) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) else None
+                v = float(v) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) else None
             vals.append(v)
         want[(r.FILE_NAME, r.LINE_NO)] = tuple(vals)
     got = {(r[0], r[1]): tuple(r[2:]) for r in items.items_csv_parse(spark, small_dir).collect()}
