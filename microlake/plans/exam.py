@@ -185,28 +185,35 @@ def distinct_profiles_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     return df.groupBy("NU_ANO").agg(F.approx_count_distinct(_profile(df).cast("string"), rsd).alias("perfis"))
 
 
+def row_fingerprint(cols: Sequence[str]) -> Column:
+    """SHA-256 of a row's JSON form: equal exactly when every listed column is equal (NULL equal
+    to NULL). JSON escapes values and names fields, so unlike a plain text join no two different
+    rows share a form; a 64-character digest stands in for the row in shuffles."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
 def duplicate_registration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations delivered more than once: rows, distinct contents and files spanned.
 
     Rows are first collapsed to distinct contents per registration and file (map-side, before
-    the shuffle), so a registration's group holds its versions, not its copies. A registration
-    seen in both layouts is compared on the shared columns only.
+    the shuffle), so a registration's group holds its versions, not its copies, and contents
+    travel as fingerprints. A registration seen in both layouts is compared on the shared
+    columns only.
     """
     new, old = exam_tables(spark, data_dir)
     shared = [c for c in new.columns if c in set(old.columns)]
     extra = [c for c in old.columns if c not in set(new.columns)]
+
     def prep(df: DataFrame, legacy: bool) -> DataFrame:
-        ext = F.struct(*[F.col(c) if legacy else F.lit(None).cast("string").alias(c) for c in extra])
-        return df.select(
-            "NU_INSCRICAO", "SOURCE_FILE", F.lit(legacy).alias("legacy"),
-            F.struct(*[F.col(c) for c in shared]).alias("shared"), ext.alias("extra"),
-        )
+        full = row_fingerprint(shared + extra) if legacy else row_fingerprint(shared)
+        return df.select("NU_INSCRICAO", "SOURCE_FILE", F.lit(legacy).alias("legacy"), row_fingerprint(shared).alias("shared"), full.alias("full"))
+
     rows = prep(new, False).unionByName(prep(old, True))
-    versions = rows.groupBy("NU_INSCRICAO", "SOURCE_FILE", "legacy", "shared", "extra").agg(F.count(F.lit(1)).alias("n"))
+    versions = rows.groupBy("NU_INSCRICAO", "SOURCE_FILE", "legacy", "shared", "full").agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy("NU_INSCRICAO").agg(
         F.sum("n").alias("linhas"),
         F.count_distinct("shared").alias("v_shared"),
-        F.count_distinct(F.struct("shared", "extra")).alias("v_full"),
+        F.count_distinct("full").alias("v_full"),
         F.count_distinct("SOURCE_FILE").alias("arquivos"),
         F.min("SOURCE_FILE").alias("primeiro"),
         F.max("SOURCE_FILE").alias("ultimo"),

@@ -85,7 +85,8 @@ def split_conflicts(state: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
-    return df.withColumn(FILE_ORDER, file_year().cast("int"))
+    """Tag each delivery row with its file's year, the order in which files supersede each other."""
+    return df if FILE_ORDER in df.columns else df.withColumn(FILE_ORDER, file_year().cast("int"))
 
 
 def upsert_registrations(spark: SparkSession, deliveries: DataFrame, key: str, root: str, state: DataFrame | None = None) -> DataFrame:
@@ -108,15 +109,22 @@ REGISTRATION_COLUMNS = (
 def exam_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge yearly exam files into one table keyed by registration, latest file winning.
 
-    The files are applied in order, then all of them once more in a single step, which leaves
-    the state unchanged because the merge is idempotent. The
+    The first file creates the table, the later ones are upserted into it, and then all files
+    are applied once more, which leaves the state unchanged because the merge is idempotent. The
     final table (every exam column) and the quarantine of conflicting registrations are written
     out; the final table is returned.
     """
-    deliveries = read_table(spark, data_dir, "exam_entries")
+    deliveries = with_file_order(read_table(spark, data_dir, "exam_entries"))
     root = run_folder(spark, "exam-upsert")
-    state = upsert_registrations(spark, deliveries, "NU_INSCRICAO", f"{root}/first")
-    state = latest_delivery_state(state, with_file_order(deliveries), "NU_INSCRICAO")
+    years = sorted(r[0] for r in collect_bounded(deliveries.select(FILE_ORDER).distinct(), 10_000) if r[0] is not None)
+    # The first file creates the table; the later files are upserted into it in one step, which
+    # gives what applying them one by one gives, since each key keeps its latest file's rows.
+    state = latest_delivery_state(None, deliveries.where(F.col(FILE_ORDER) == years[0]), "NU_INSCRICAO")
+    state.write.mode("overwrite").parquet(f"{root}/state/v0")
+    state = spark.read.parquet(f"{root}/state/v0")
+    state = latest_delivery_state(state, deliveries.where(F.col(FILE_ORDER) > years[0]), "NU_INSCRICAO")
+    state.write.mode("overwrite").parquet(f"{root}/state/v1")
+    state = latest_delivery_state(spark.read.parquet(f"{root}/state/v1"), deliveries, "NU_INSCRICAO")
     table, quarantine = split_conflicts(state, "NU_INSCRICAO")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     table.write.mode("overwrite").parquet(f"{root}/registrations")
