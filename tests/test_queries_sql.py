@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from microlake.plans import cities, census, exam, items, landing, loads, ml, reports, star
+from microlake.plans import blocks, cities, census, exam, items, landing, loads, ml, reports, star
 from microlake.streaming import exam_counts, exam_upsert
 from microlake.testing import SQL_DIR, diff_rows, duckdb_rows, reference_sql, spark_rows
 
@@ -21,6 +21,16 @@ JOBS = {
     "exam_stream_year_counts": exam_counts.exam_stream_year_counts,
     "ml_features": ml.ml_features,
     "replicate_rows": ml.replicate_rows,
+    **{
+        n: getattr(blocks, n)
+        for n in (
+            "decode_codes_job", "flag_indicator_job", "row_flag_count", "row_sum_nullsafe", "sentinel_to_null_job",
+            "parse_compact_date_job", "surrogate_key_job", "fill_nulls_job", "bucket_labels_job", "filtered_max",
+            "group_sum_job", "median_composite_job", "mean_composite_job", "tag_and_drop_job", "keep_first_job",
+            "dense_renumber_job", "union_by_name_job", "lake_read", "lake_write", "rebalance_job", "eligibility_filter",
+            "flatten_structs_job", "rename_columns_job", "cast_by_prefix_job", "partition_replace", "file_routing",
+        )
+    },
 }
 SCENARIO_SQL = {"exam_year_reload", "exam_load_resume"}
 
