@@ -141,7 +141,8 @@ def upsert_latest(existing: DataFrame | None, updates: DataFrame, key: str, orde
     """Upsert by key: for each key keep the row with the greatest ``order`` among both sides.
 
     Re-applying the same updates changes nothing. Ties are broken on all columns so the result
-    is deterministic.
+    is deterministic. Meant for inputs holding one row per key and order value (a school per
+    census year), so a window partition never exceeds existing rows plus one update per key.
     """
     both = updates if existing is None else existing.unionByName(updates)
     w = Window.partitionBy(key).orderBy(order.desc(), *[F.col(c) for c in both.columns])

@@ -277,14 +277,17 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def exam_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check raw exam rows; write passing rows and a quarantine table; return the quarantine."""
+    """Check raw exam rows; write the passing rows of each layout unchanged and one quarantine
+    table of (registration, file, failed rule); return the quarantine."""
     root = run_folder(spark, "exam-validation")
     new, old = exam_tables(spark, data_dir)
+    quarantines = []
     for name, df in (("exam_entries", new), ("exam_entries_legacy", old)):
         passed, quarantine = split_valid(df)
         passed.write.mode("overwrite").parquet(f"{root}/passed/{name}")
-        quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
-    return spark.read.parquet(f"{root}/quarantine/*")
+        quarantines.append(quarantine)
+    quarantines[0].unionByName(quarantines[1]).write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 # ---------------------------------------------------------------------------------------------

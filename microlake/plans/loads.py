@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.operators.lookups import collect_bounded
@@ -69,16 +69,24 @@ def latest_delivery_state(state: DataFrame | None, delivery: DataFrame, key: str
     Rows of older files are replaced, rows of the same file accumulate (so two different rows of
     one file stay visible as a conflict) and exact repeats collapse. Applying the same delivery
     again changes nothing, and the order in which rows of one file arrive does not matter.
+
+    Copies collapse first (partial aggregation before the shuffle); each key's latest file is
+    then a grouped maximum joined back on the key, so even a key holding a large share of the
+    rows is split by AQE's skew handling instead of landing in one window partition.
     """
-    both = delivery if state is None else state.unionByName(delivery)
-    w = Window.partitionBy(key)
-    latest = both.withColumn("__max", F.max(order).over(w)).where(F.col(order) == F.col("__max")).drop("__max")
-    return latest.distinct()
+    both = (delivery if state is None else state.unionByName(delivery)).distinct()
+    latest = both.groupBy(key).agg(F.max(order).alias("__max"))
+    return both.join(latest, on=key).where(F.col(order) == F.col("__max")).drop("__max")
 
 
 def split_conflicts(state: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(one row per key whose latest file holds it once, keys with conflicting rows in that file)."""
-    counted = state.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    """(one row per key whose latest file holds it once, keys with conflicting rows in that file).
+
+    The per-key row count is a grouped count joined back on the key (skew-tolerant, like the
+    upsert itself).
+    """
+    counts = state.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counted = state.join(counts, on=key)
     table = counted.where(F.col("__n") == 1).drop("__n", FILE_ORDER)
     quarantine = counted.where(F.col("__n") > 1).drop("__n")
     return table, quarantine
