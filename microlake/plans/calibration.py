@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from microlake.operators.shape import spread_to_cores
 from microlake.plans.exam import PRESENT, exam_rows, sheet_columns, subject_sheets
 from microlake.plans.items import bank, sheet_items
+from microlake.session import ship_package
 
 GRID_STEP = 0.1
 FIT_SCHEMA = (
@@ -109,6 +110,7 @@ def item_parameter_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     Each item's bins (at most 81, one per ability grid point) are gathered into one row, and
     Arrow batches of items are fitted together on every core.
     """
+    ship_package(spark)
     bins = ability_bins(spark, data_dir).withColumnRenamed("NU_ANO", "ANO_PROVA")
     item_rows = sheet_items(bank(spark, data_dir)).where(F.col("idx").isNotNull())
     joined = item_rows.join(bins, ["ANO_PROVA", "area", "CO_PROVA", "idx"], "inner")

@@ -156,7 +156,8 @@ def school_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted((r[0] for r in collect_bounded(df.select("ultimo_ano").distinct(), 10_000)), key=int)
     table = None
     order = F.col("ultimo_ano").cast("int")
-    for k, year in enumerate(years):
+    for k, year in enumerate(years + years[-1:]):
+        # The last year is applied twice: re-applying a year leaves the table unchanged.
         table = upsert_latest(table, df.where(F.col("ultimo_ano") == year).distinct(), "CO_ENTIDADE", order)
         table.write.mode("overwrite").parquet(f"{root}/v{k}")
         table = spark.read.parquet(f"{root}/v{k}")

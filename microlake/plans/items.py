@@ -24,7 +24,7 @@ from microlake.operators.shape import spread_to_cores
 from microlake.operators.windows import dense_renumber, keep_first
 from microlake.plans import layouts as L
 from microlake.plans.exam import PRESENT, exam_rows, file_year, sheet_columns, subject_sheets
-from microlake.session import read_table, run_folder
+from microlake.session import read_table, run_folder, ship_package
 from microlake.sources.lake import partition_schema, read_partitioned, replace_partitions
 from microlake.sources.text import parse_delimited_lines
 
@@ -283,6 +283,7 @@ def irt_ability_estimate(spark: SparkSession, data_dir: str, max_booklets: int =
     attended = sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()).select(
         "NU_INSCRICAO", "NU_ANO", "area", "CO_PROVA", "respostas"
     )
+    ship_package(spark)
     params = collect_bounded(booklet_parameters(bank(spark, data_dir)), max_booklets)
     raw = {(r["ANO_PROVA"], r["area"], r["CO_PROVA"]): [e.asDict() for e in r["itens"]] for r in params}
 

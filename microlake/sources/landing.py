@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+
+from microlake.session import ship_package
 from pyspark.sql import functions as F
 
 # Routing rules: the first case-insensitive substring of the file name that matches decides the
@@ -118,6 +120,7 @@ def extract_archives(archives: DataFrame, path_col: str, dest_root: str, suffix:
                 rows.extend(_copy_members(local, dest, suffix, filesystem))
             yield pd.DataFrame(rows, columns=["archive", "member", "target", "bytes"])
 
+    ship_package(archives.sparkSession)
     one_per_task = archives.select(path_col).distinct().repartition(F.col(path_col))
     return one_per_task.mapInPandas(run, "archive string, member string, target string, bytes long")
 
@@ -139,4 +142,5 @@ def copy_files(files: DataFrame, src_col: str, dst_col: str) -> DataFrame:
                 rows.append((src, dst, filesystem.get_file_info(d).size))
             yield pd.DataFrame(rows, columns=["source", "target", "bytes"])
 
+    ship_package(files.sparkSession)
     return files.select(src_col, dst_col).mapInPandas(run, "source string, target string, bytes long")
