@@ -15,7 +15,7 @@ from microlake.operators.joins import conformed_key_join, star_join
 from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import nest_columns, rename_columns
 from microlake.plans import layouts as L
-from microlake.plans.census import census, census_city_year_build, gold_city_year, load_census_silver, silver_census
+from microlake.plans.census import census, gold_city_year, load_census_silver, silver_census
 from microlake.plans.exam import eligible, exam_rows, with_correct_counts
 from microlake.plans.items import load_items_silver, silver_items
 from microlake.session import read_table, run_folder
@@ -200,15 +200,3 @@ def multi_year_rebuild(spark: SparkSession, data_dir: str, years=L.YEARS) -> Dat
     rows += [("gold", name, spark.read.parquet(p).count()) for name, p in gold.items()]
     return spark.createDataFrame(rows, "layer string, table string, linhas long")
 
-
-__all__ = [
-    "census_city_year_build",
-    "city_year_key_exam",
-    "exam_census_city_join",
-    "exam_gold_star",
-    "exam_silver_build",
-    "fold_city_names",
-    "gold_star",
-    "multi_year_rebuild",
-    "silver_exam",
-]

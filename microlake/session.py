@@ -73,3 +73,34 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Total stored bytes below ``folder``, from a file listing (no file content is read)."""
+    from pyspark.sql import functions as F
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("length")
+    return int(listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
+def configure_for_scale(spark: SparkSession, total_input_bytes: int, partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+    """Session settings for a run over ``total_input_bytes`` of Parquet.
+
+    Scan splits and the advisory shuffle partition size are ``partition_bytes``; the initial
+    shuffle partition count is sized so that a shuffle of the whole input would fit that size,
+    and AQE coalesces it down for the many small aggregates. AQE also splits skewed join
+    partitions (a hot key holding a large share of the rows). Returns the settings applied.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, -(-total_input_bytes // partition_bytes))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

@@ -106,3 +106,18 @@ def test_map_by_group(spark):
     df = spark.createDataFrame([("b", "2", "x"), ("b", "1", "y"), ("c", "1", "z")], "g string, k string, v string")
     got = {r.g: r.m for r in map_by_group(df, ["g"], "k", "v", "m").collect()}
     assert got == {"b": {"1": "y", "2": "x"}, "c": {"1": "z"}}
+
+
+def test_configure_for_scale(spark, small_dir):
+    from microlake.session import configure_for_scale, input_bytes
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        size = input_bytes(spark, small_dir)
+        assert size > 0
+        got = configure_for_scale(spark, 100 * 1024**4)
+        assert int(got["spark.sql.shuffle.partitions"]) == 819200
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024**2))

@@ -1,6 +1,5 @@
 """Checks of queries whose result is not stated by SQL: brute force, round trips and laws."""
 
-import os
 import re
 
 import numpy as np

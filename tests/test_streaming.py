@@ -1,7 +1,6 @@
 import os
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from microlake.plans.loads import REGISTRATION_COLUMNS, split_conflicts
 from microlake.streaming.exam_counts import start_year_counts, year_counts
