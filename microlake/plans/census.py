@@ -70,17 +70,22 @@ def census_sentinel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_flag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yes, no and missing answers per year and yes/no flag, in one aggregate pass."""
+    """Yes, no and missing answers per year and yes/no flag.
+
+    Each row is unpivoted in place to one (flag, value) pair per flag and pre-aggregated per
+    (year, flag) before the shuffle, so the shuffle carries at most years x flags rows per task.
+    (One 400-column aggregate over the wide row was three times slower: it leaves whole-stage
+    code generation.)
+    """
     df = census(spark, data_dir)
     flags = [c for c in df.columns if c.startswith("IN_") and c != "IN_ALIMENTACAO"]
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(flags):
-        aggs.append(F.sum(F.when(F.col(c) == "1", 1).otherwise(0)).cast("bigint").alias(f"s{i}"))
-        aggs.append(F.sum(F.when(F.col(c) == "0", 1).otherwise(0)).cast("bigint").alias(f"n{i}"))
-    per_year = df.groupBy(YEAR).agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("flag"), F.col(f"s{i}").alias("sim"), F.col(f"n{i}").alias("nao")) for i, c in enumerate(flags)])
-    out = per_year.select(YEAR, "__n", F.inline(entries))
-    return out.select(YEAR, "flag", "sim", "nao", (F.col("__n") - F.col("sim") - F.col("nao")).alias("missing"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("flag"), F.col(c).alias("v")) for c in flags])
+    long = df.select(YEAR, F.inline(pairs))
+    return long.groupBy(YEAR, "flag").agg(
+        F.sum(F.when(F.col("v") == "1", 1).otherwise(0)).cast("bigint").alias("sim"),
+        F.sum(F.when(F.col("v") == "0", 1).otherwise(0)).cast("bigint").alias("nao"),
+        F.sum(F.when(F.col("v").isNull() | ~F.col("v").isin("0", "1"), 1).otherwise(0)).cast("bigint").alias("missing"),
+    )
 
 
 def _school_years(df: DataFrame, *cols: str) -> DataFrame:
