@@ -121,3 +121,15 @@ def test_configure_for_scale(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024**2))
+
+
+def test_job_catalogue_runs_from_the_command_line(spark, small_dir, scratch, capsys):
+    import os
+
+    from microlake.__main__ import main
+    from microlake.jobs import JOBS
+
+    assert "report_phones" in JOBS and all(callable(f) for f in JOBS.values())
+    out = os.path.join(scratch, "phones")
+    assert main(["report_phones", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["ano_prova_celular", "celular", "nota"]
