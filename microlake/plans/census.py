@@ -260,7 +260,10 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
     """Per city and year: schools by shift and with meals, internet, equipment and infrastructure
     totals, keyed by the conformed city-year hash.
 
-    Measures are built per school in one projection, hashed, then summed across one shuffle.
+    Measures are built per school in one projection and summed per (year, city, state) across
+    one shuffle; the key is then hashed once per city-year, and natural keys whose concatenation
+    coincides (and so share a hash) are merged, giving one row per key. With
+    ``keep_natural_key`` the rows stay per natural key.
     """
     def leaves(group: str, prefix: str) -> list[str]:
         return [f.name for f in silver.schema[group].dataType.fields if f.name.startswith(prefix)]
@@ -270,7 +273,6 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
     infra = [f"INFRAESTRUTURA.{c}" for c in leaves("INFRAESTRUTURA", "IN_")]
     shifts = leaves("TURNO", "IN_")
     per_school = silver.select(
-        surrogate_key([F.col("ANO_CENSO"), F.col("ENDERECO_ESCOLA.NO_MUNICIPIO"), F.col("ENDERECO_ESCOLA.SG_UF")], salt).alias("ID_CIDADE_ANO"),
         F.col("ANO_CENSO"), F.col("ENDERECO_ESCOLA.NO_MUNICIPIO").alias("NO_MUNICIPIO"), F.col("ENDERECO_ESCOLA.SG_UF").alias("SG_UF"),
         *[count_equal([f"TURNO.{c}"], "Sim").alias("QT_" + c[3:]) for c in shifts],
         count_equal(["ALIMENTACAO.IN_ALIMENTACAO"], "Oferece").alias("QT_ALIMENTACAO"),
@@ -279,8 +281,14 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
         count_equal(infra, "Sim").alias("QT_INFRAESTRUTURA"),
     )
     measures = ["QT_" + c[3:] for c in shifts] + ["QT_ALIMENTACAO", "QT_INTERNET", "QT_EQUIPAMENTOS", "QT_INFRAESTRUTURA"]
-    keys = ["ID_CIDADE_ANO"] + (["ANO_CENSO", "NO_MUNICIPIO", "SG_UF"] if keep_natural_key else [])
-    return per_school.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
+    natural = ["ANO_CENSO", "NO_MUNICIPIO", "SG_UF"]
+    # Sum per natural key first and hash once per city-year. Natural keys whose concatenation
+    # coincides share a hash, so the (small) per-key sums are merged by hash once more.
+    sums = per_school.groupBy(*natural).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
+    keyed = sums.select(surrogate_key([F.col(c) for c in natural], salt).alias("ID_CIDADE_ANO"), *natural, *measures)
+    if keep_natural_key:
+        return keyed
+    return keyed.groupBy("ID_CIDADE_ANO").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
 
 def census_city_year_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,15 +139,23 @@ def exam_gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exam_city_years(spark: SparkSession, data_dir: str, salt: str = L.KEY_SALT) -> DataFrame:
     """Eligible candidates per (year, folded school city, state) with the conformed key and the
-    mean over complete rows of the five scores' average."""
+    mean over complete rows of the five scores' average.
+
+    Rows are first aggregated per raw spelling (partially, before the shuffle); only the
+    distinct spellings are then folded and merged, so the fold runs once per name, not once
+    per candidate, and the hash once per city-year.
+    """
     cols = ["NU_ANO", "NO_MUNICIPIO_ESC", "SG_UF_ESC"] + [f"TP_PRESENCA_{s}" for s in L.SUBJECTS] + list(L.SCORE_COLUMNS)
     df = eligible(exam_rows(spark, data_dir, cols))
     scores = [F.col(c) for c in L.SCORE_COLUMNS]
     complete = scores[0].isNotNull() & scores[1].isNotNull() & scores[2].isNotNull() & scores[3].isNotNull() & scores[4].isNotNull()
     avg5 = F.when(complete, (scores[0] + scores[1] + scores[2] + scores[3] + scores[4]) / F.lit(5.0))
-    grouped = df.groupBy(
+    per_spelling = df.groupBy("NU_ANO", "NO_MUNICIPIO_ESC", "SG_UF_ESC").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(avg5).alias("s"), F.count(avg5).alias("k")
+    )
+    grouped = per_spelling.groupBy(
         F.col("NU_ANO").alias("ANO_PROVA"), fold_accents("NO_MUNICIPIO_ESC").alias("NO_MUNICIPIO_ESC"), F.col("SG_UF_ESC")
-    ).agg(F.count(F.lit(1)).alias("candidatos"), F.avg(avg5).alias("nota_media"))
+    ).agg(F.sum("n").alias("candidatos"), (F.sum("s") / F.sum("k")).alias("nota_media"))
     return grouped.select(
         surrogate_key(["ANO_PROVA", "NO_MUNICIPIO_ESC", "SG_UF_ESC"], salt).alias("ID_CIDADE_ANO"), "*"
     )
