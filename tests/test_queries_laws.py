@@ -202,3 +202,27 @@ def test_item_calibration_tracks_bank_parameters(spark, mid_dir):
     assert fits[["b", "NU_PARAM_B"]].corr().iloc[0, 1] > 0.8
     assert fits[["a", "NU_PARAM_A"]].corr().iloc[0, 1] > 0.4
     assert ((fits.c >= 0) & (fits.c <= 0.5)).all()
+
+
+def test_multi_year_rebuild_counts(spark, small_dir):
+    counts = {(r.layer, r.table): r.linhas for r in star.multi_year_rebuild(spark, small_dir).collect()}
+    exam_n = exam.exam_rows(spark, small_dir, ["NU_ANO"]).count()
+    assert counts[("silver", "enem")] == exam_n
+    assert counts[("silver", "itens-prova")] == items.items_silver_build(spark, small_dir).count()
+    assert counts[("silver", "censo-escolar")] == census.census(spark, small_dir).count()
+    assert counts[("gold", "enem-fact")] == star.exam_gold_star(spark, small_dir).count()
+    assert counts[("gold", "censo-escolar-dimension")] == census.census_city_year_build(spark, small_dir).count()
+
+
+def test_written_layouts_keep_source_order(spark, small_dir):
+    from microlake.session import read_table
+
+    new = read_table(spark, small_dir, "exam_entries")
+    assert exam.exam_rows(spark, small_dir).columns == new.columns
+    raw = census.census(spark, small_dir)
+    typed = census.typed_census(raw)
+    assert typed.columns == raw.columns
+    kinds = dict(typed.dtypes)
+    assert all(kinds[c] == "int" for c in raw.columns if c.startswith("QT_"))
+    assert all(kinds[c] == "date" for c in raw.columns if c.startswith("DT_"))
+    assert all(kinds[c] == "string" for c in raw.columns if not c.startswith(("QT_", "DT_")))
