@@ -40,6 +40,30 @@ def file_manifest(spark: SparkSession, root: str, name_regex: str | None = None,
     return df.where(F.col("file_name").rlike(name_regex)) if name_regex else df
 
 
+def find_files(spark: SparkSession, root: str, name_regex: str, max_files: int = 100_000) -> list[str]:
+    """Every file below ``root`` whose base name matches ``name_regex`` (unanchored), sorted.
+
+    All matches are returned, not only the first, and finding none fails, since a load that
+    reads nothing would silently write an empty edition. The list is checked against
+    ``max_files`` before it reaches the driver.
+    """
+    from microlake.operators.lookups import collect_bounded
+
+    rows = collect_bounded(file_manifest(spark, root, name_regex).select("path").orderBy("path"), max_files)
+    if not rows:
+        raise FileNotFoundError(f"no file under {root} matches {name_regex!r}")
+    return [r[0] for r in rows]
+
+
+def folder_footprint(spark: SparkSession, root: str, unit: str = "gb", recursive: bool = False) -> float:
+    """Stored size of the files in a folder (not recursive by default) in b/kb/mb/gb."""
+    from microlake.operators.profile import storage_footprint
+
+    manifest = file_manifest(spark, root, recursive=recursive).withColumn("folder", F.lit(root))
+    row = storage_footprint(manifest, "folder", "bytes", unit).first()
+    return 0.0 if row is None else float(row["size"])
+
+
 def route_dataset(name: Column, routes: Sequence[tuple[str, str]] = DEFAULT_ROUTES) -> Column:
     """Dataset of a file name by the first matching rule (case-insensitive), else NULL."""
     low = F.lower(name)

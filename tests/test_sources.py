@@ -98,3 +98,22 @@ def test_extract_archives(spark, scratch):
         zf.writestr("y/A.csv", "2")
     with pytest.raises(Exception):
         extract_archives(spark.createDataFrame([(clash,)], "p string"), "p", os.path.join(scratch, "b2")).collect()
+
+
+def test_find_files_and_footprint(spark, scratch):
+    from microlake.sources.landing import find_files, folder_footprint
+
+    folder = os.path.join(scratch, "bronze")
+    os.makedirs(os.path.join(folder, "sub"))
+    for name, size in (("a_2018.csv", 1024), ("b_2018.csv", 2048), ("c_2019.csv", 10)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x" * size)
+    with open(os.path.join(folder, "sub", "d_2018.csv"), "wb") as fh:
+        fh.write(b"y" * 5)
+    got = [os.path.basename(p) for p in find_files(spark, folder, "2018")]
+    assert got == ["a_2018.csv", "b_2018.csv", "d_2018.csv"]
+    with pytest.raises(FileNotFoundError):
+        find_files(spark, folder, "2031")
+    assert folder_footprint(spark, folder, "kb") == pytest.approx((1024 + 2048 + 10) / 1024)
+    with pytest.raises(ValueError):
+        folder_footprint(spark, folder, "tb")
