@@ -101,14 +101,14 @@ def report_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_template(
-    spark: SparkSession, data_dir: str, dimension: str = "Q024", question: str = "Q025", metric: str = "median"
+    spark: SparkSession, data_dir: str, dimension: str | None = "Q024", question: str = "Q025", metric: str = "median"
 ) -> DataFrame:
-    """Generic report by edition, one extra dimension and one question, each decoded to its
-    label; NULL and unknown codes form their own group. Preset: computers by internet."""
-    dim_name = L.QUESTION_NAMES.get(dimension, dimension).lower()
-    q_name = L.QUESTION_NAMES.get(question, question).lower()
-    groups = [(dimension, dim_name, L.EXAM_CODEBOOKS[dimension]), (question, q_name, L.EXAM_CODEBOOKS[question])]
-    return score_report(eligible_candidates(spark, data_dir, [dimension, question]), "ano_prova", groups, metric, drop_unmatched=False)
+    """Generic report by edition, an optional extra dimension and one question, each decoded to
+    its label and named as in the gold questionnaire; NULL and unknown codes form their own
+    group. ``metric`` is ``median``, ``median_approx`` or ``mean``. Preset: computers by internet."""
+    cols = [c for c in (dimension, question) if c is not None]
+    groups = [(c, L.QUESTION_NAMES.get(c, c).lower(), L.EXAM_CODEBOOKS[c]) for c in cols]
+    return score_report(eligible_candidates(spark, data_dir, cols), "ano_prova", groups, metric, drop_unmatched=False)
 
 
 def report_school_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,11 @@ def test_job_catalogue_runs_from_the_command_line(spark, small_dir, scratch, cap
     out = os.path.join(scratch, "phones")
     assert main(["report_phones", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["ano_prova_celular", "celular", "nota"]
+
+
+def test_report_template_without_dimension(spark, small_dir):
+    from microlake.plans.reports import report_template
+
+    df = report_template(spark, small_dir, dimension=None, question="Q022", metric="mean")
+    assert df.columns == ["ano_prova", "possui_celular", "nota"]
+    assert df.count() > 0
