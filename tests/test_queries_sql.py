@@ -29,6 +29,7 @@ JOBS = {
             "group_sum_job", "median_composite_job", "mean_composite_job", "tag_and_drop_job", "keep_first_job",
             "dense_renumber_job", "union_by_name_job", "lake_read", "lake_write", "rebalance_job", "eligibility_filter",
             "flatten_structs_job", "rename_columns_job", "cast_by_prefix_job", "partition_replace", "file_routing",
+            "struct_key_job", "distinct_dimension_job", "nest_columns_job", "apply_codebook_job",
         )
     },
 }
