@@ -29,3 +29,25 @@ def test_report_pushes_filters_and_prunes_columns(spark, small_dir):
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert all("TX_RESPOSTAS_CN" not in s and "Q001" not in s for s in schemas)
     assert "ObjectHashAggregate" in text
+
+
+READ_ONLY_JOBS = [
+    "report_phones", "report_computers", "report_internet", "report_income", "report_template", "report_school_type",
+    "report_by_school_state", "report_phones_approx", "attendance_by_state", "essay_status_breakdown", "score_histogram",
+    "score_deciles_approx", "booklet_stats", "distinct_profiles", "distinct_profiles_approx", "top_cities_by_score",
+    "city_rank_within_state", "city_trend_yoy", "item_correct_rates", "answer_key_check", "items_abandoned_summary",
+    "item_reuse_across_editions", "census_flag_profile", "census_internet_coverage", "census_enrolment_by_city",
+    "school_churn", "city_year_key_exam", "exam_census_city_join", "land_to_bronze", "discover_edition_files",
+    "bronze_footprint", "raw_row_counts", "column_catalog", "duplicate_registration_audit", "fold_city_names",
+    "decode_attendance", "decode_household_assets", "census_school_registry", "census_sentinel_repair",
+    "score_answer_sheets", "items_csv_parse", "ml_features", "irt_ability_estimate", "item_parameter_calibration",
+]
+
+
+def test_no_cross_joins_or_row_udfs(spark, small_dir):
+    from microlake.jobs import JOBS
+
+    for name in READ_ONLY_JOBS:
+        text = plan(JOBS[name](spark, small_dir))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in text, (name, bad)
