@@ -12,17 +12,19 @@ from microlake.streaming.sources import delivery_stream
 KEYS = ["NU_ANO", "SG_UF_PROVA"]
 
 
-def start_year_counts(stream: DataFrame, partials: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the counting query.
+def count_batch(batch: DataFrame, batch_id: int, partials: str) -> None:
+    """Pre-aggregate one micro-batch to (edition, state, registration) row counts and write it
+    to ``partials/batch=<id>``; a replayed batch overwrites its own folder."""
+    agg = batch.groupBy(*KEYS, "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("linhas"))
+    agg.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
 
-    Each micro-batch is pre-aggregated to one row per (edition, state, registration) with its
-    row count and written to ``partials/batch=<id>``; a replayed batch overwrites its own folder.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy(*KEYS, "NU_INSCRICAO").agg(F.count(F.lit(1)).alias("linhas"))
-        agg.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
 
-    writer = stream.select(*KEYS, "NU_INSCRICAO").writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+def start_year_counts(stream: DataFrame, partials: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the counting query: each micro-batch goes through :func:`count_batch`."""
+    writer = (
+        stream.select(*KEYS, "NU_INSCRICAO").writeStream.foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, partials))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

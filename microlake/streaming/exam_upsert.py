@@ -22,22 +22,26 @@ def _last_commit(spark: SparkSession, commits: str, before: int | None = None) -
     return None if row is None else row[0]
 
 
-def start_upsert(stream: DataFrame, root: str, key: str = "NU_INSCRICAO", available_now: bool = True) -> StreamingQuery:
-    """Start the upsert query.
+def upsert_batch(batch: DataFrame, batch_id: int, root: str, key: str = "NU_INSCRICAO") -> None:
+    """Apply one micro-batch: read the state committed by the last earlier batch, upsert the
+    batch's rows, write ``state/v=<batch_id>`` and record the batch as committed.
 
-    Micro-batch ``k`` reads the state committed by the last earlier batch, upserts its rows and
-    writes ``state/v=<k>``, then records ``k`` as committed. Replaying ``k`` rebuilds the same
-    version from the same predecessor, so a restart never applies input twice.
+    Replaying a batch id rebuilds the same version from the same predecessor, so a restart
+    after a failure at any point never applies input twice.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_id = _last_commit(spark, f"{root}/commits", before=batch_id)
-        prev = spark.read.parquet(f"{root}/state/v={prev_id}") if prev_id is not None else None
-        state = latest_delivery_state(prev, with_file_order(batch), key)
-        state.write.mode("overwrite").parquet(f"{root}/state/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint")
+    spark = batch.sparkSession
+    prev_id = _last_commit(spark, f"{root}/commits", before=batch_id)
+    prev = spark.read.parquet(f"{root}/state/v={prev_id}") if prev_id is not None else None
+    state = latest_delivery_state(prev, with_file_order(batch), key)
+    state.write.mode("overwrite").parquet(f"{root}/state/v={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
+
+
+def start_upsert(stream: DataFrame, root: str, key: str = "NU_INSCRICAO", available_now: bool = True) -> StreamingQuery:
+    """Start the upsert query: each micro-batch goes through :func:`upsert_batch`."""
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, root, key)).option(
+        "checkpointLocation", f"{root}/checkpoint"
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

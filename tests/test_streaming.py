@@ -44,3 +44,21 @@ def test_stream_year_counts_restart(spark, small_dir, scratch):
     got = spark_rows(year_counts(spark, f"{root}/p"))
     _, want = duckdb_rows(small_dir, "SELECT NU_ANO, SG_UF_PROVA, count(*), count(DISTINCT NU_INSCRICAO) FROM exam_entries GROUP BY 1, 2")
     assert diff_rows(got, want) is None
+
+
+def test_replayed_batches_apply_once(spark, small_dir, scratch):
+    from microlake.streaming.exam_counts import count_batch
+    from microlake.streaming.exam_upsert import upsert_batch
+
+    ex = spark.read.parquet(f"{small_dir}/exam_entries.parquet")
+    files = sorted(r[0] for r in ex.select("SOURCE_FILE").distinct().collect())
+    root = os.path.join(scratch, "replay")
+    upsert_batch(ex.where(ex.SOURCE_FILE == files[0]), 0, root)
+    upsert_batch(ex.where(ex.SOURCE_FILE != files[0]), 1, root)
+    once = sorted(tuple(r) for r in current_state(spark, root).collect())
+    upsert_batch(ex.where(ex.SOURCE_FILE != files[0]), 1, root)
+    assert sorted(tuple(r) for r in current_state(spark, root).collect()) == once
+    partials = os.path.join(scratch, "partials")
+    count_batch(ex.select("NU_ANO", "SG_UF_PROVA", "NU_INSCRICAO"), 0, partials)
+    count_batch(ex.select("NU_ANO", "SG_UF_PROVA", "NU_INSCRICAO"), 0, partials)
+    assert year_counts(spark, partials).agg({"linhas": "sum"}).first()[0] == ex.count()
