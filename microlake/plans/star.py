@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from microlake.functions.keys import struct_key, surrogate_key
 from microlake.functions.text import fold_accents
 from microlake.operators.aggregates import distinct_dimension
-from microlake.operators.codes import apply_codebook
+from microlake.operators.codes import apply_codebook, apply_codebook_by_group
 from microlake.operators.joins import conformed_key_join, star_join
 from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import nest_columns, rename_columns
@@ -40,11 +40,19 @@ def fold_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Silver exam
 
-def silver_exam(df: DataFrame) -> DataFrame:
+def silver_exam(df: DataFrame, codebook_overrides=None) -> DataFrame:
     """Fold city names, decode 44 coded columns, score the four sheets, drop the sheets and nest
-    the eight column groups; ``NU_ANO`` becomes ``ANO_PROVA`` (the partition column)."""
+    the eight column groups; ``NU_ANO`` becomes ``ANO_PROVA`` (the partition column).
+
+    The default codebooks carry one edition's wording (for example the completion years and
+    income brackets); ``codebook_overrides`` maps an edition to ``{column: codes}`` for the
+    editions whose dictionary differs.
+    """
     folded = df.withColumns({c: fold_accents(c) for c in ("NO_MUNICIPIO_ESC", "NO_MUNICIPIO_PROVA")})
-    decoded = apply_codebook(folded, L.EXAM_CODEBOOKS)
+    if codebook_overrides:
+        decoded = apply_codebook_by_group(folded, L.EXAM_CODEBOOKS, "NU_ANO", codebook_overrides)
+    else:
+        decoded = apply_codebook(folded, L.EXAM_CODEBOOKS)
     scored = with_correct_counts(decoded)
     nested = nest_columns(scored, ["NU_INSCRICAO", "NU_ANO"], L.EXAM_GROUPS)
     return nested.withColumnRenamed("NU_ANO", "ANO_PROVA")
