@@ -39,9 +39,11 @@ JOBS: dict[str, Job] = {
     "report_school_type": reports.report_school_type,
     "report_by_school_state": reports.report_by_school_state,
     "report_phones_approx": reports.report_phones_approx,
+    "report_by_race_and_sex": reports.report_by_race_and_sex,
     # Distributions and rankings
     "attendance_by_state": exam.attendance_by_state,
     "essay_status_breakdown": exam.essay_status_breakdown,
+    "essay_competence_means": exam.essay_competence_means,
     "score_histogram": exam.score_histogram,
     "score_deciles_approx": exam.score_deciles_approx,
     "booklet_stats": exam.booklet_stats,

@@ -144,6 +144,19 @@ def essay_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def essay_competence_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edition and essay status (decoded): essays, and the mean of each of the five
+    competence scores and of the total, NULLs skipped. Rows without a status are left out."""
+    comps = [f"NU_NOTA_COMP{i}" for i in range(1, 6)]
+    df = exam_rows(spark, data_dir, ["NU_ANO", "TP_STATUS_REDACAO", "NU_NOTA_REDACAO"] + comps)
+    df = df.where(F.col("TP_STATUS_REDACAO").isNotNull())
+    return df.groupBy("NU_ANO", decode_codes("TP_STATUS_REDACAO", L.ESSAY_STATUS).alias("situacao")).agg(
+        F.count(F.lit(1)).alias("redacoes"),
+        *[F.avg(c).alias(f"media_comp{i}") for i, c in enumerate(comps, start=1)],
+        F.avg("NU_NOTA_REDACAO").alias("media_redacao"),
+    )
+
+
 def subject_scores(df: DataFrame) -> DataFrame:
     """Unpivot the four test scores and the essay into ``(NU_ANO, area, nota)``, NULLs dropped."""
     areas = [(s, f"NU_NOTA_{s}") for s in L.SUBJECTS] + [("REDACAO", "NU_NOTA_REDACAO")]

@@ -126,3 +126,15 @@ def report_by_school_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cands.groupBy(F.col("NU_ANO").alias("ano_prova"), "SG_UF_ESC").agg(
         F.count(F.lit(1)).alias("candidatos"), ((meds[0] + meds[1] + meds[2] + meds[3] + meds[4]) / F.lit(5.0)).alias("nota")
     )
+
+
+def report_by_race_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median composite by edition, declared race (decoded) and sex; unknown codes form a NULL group."""
+    cands = eligible_candidates(spark, data_dir, ["TP_COR_RACA", "TP_SEXO"])
+    keyed = cands.select(
+        F.col("NU_ANO").alias("ano_prova"), decode_codes("TP_COR_RACA", L.RACE).alias("cor_raca"), F.col("TP_SEXO").alias("sexo"), *L.SCORE_COLUMNS
+    )
+    meds = [F.percentile(F.col(c), F.lit(0.5)) for c in L.SCORE_COLUMNS]
+    return keyed.groupBy("ano_prova", "cor_raca", "sexo").agg(
+        F.count(F.lit(1)).alias("candidatos"), ((meds[0] + meds[1] + meds[2] + meds[3] + meds[4]) / F.lit(5.0)).alias("nota")
+    )

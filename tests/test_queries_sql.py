@@ -9,7 +9,8 @@ from microlake.streaming import exam_counts, exam_upsert
 from microlake.testing import SQL_DIR, diff_rows, duckdb_rows, reference_sql, spark_rows
 
 JOBS = {
-    **{n: getattr(reports, n) for n in ("report_phones", "report_computers", "report_internet", "report_income", "report_template", "report_school_type", "report_by_school_state")},
+    **{n: getattr(reports, n) for n in ("report_phones", "report_computers", "report_internet", "report_income", "report_template", "report_school_type", "report_by_school_state", "report_by_race_and_sex")},
+    "essay_competence_means": exam.essay_competence_means,
     **{n: getattr(exam, n) for n in ("attendance_by_state", "essay_status_breakdown", "score_histogram", "score_answer_sheets", "booklet_stats", "decode_attendance", "decode_household_assets", "distinct_profiles", "duplicate_registration_audit", "exam_row_validation", "exam_layout_union")},
     **{n: getattr(census, n) for n in ("census_sentinel_repair", "census_school_registry", "census_typed_scan", "census_flag_profile", "census_internet_coverage", "census_enrolment_by_city", "school_churn", "school_latest_snapshot", "school_history_scd", "census_city_year_build")},
     **{n: getattr(items, n) for n in ("items_abandoned_summary", "item_reuse_across_editions", "items_silver_build", "item_correct_rates", "answer_key_check")},
