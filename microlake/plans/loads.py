@@ -119,8 +119,8 @@ def exam_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first file creates the table, the later ones are upserted into it, and then all files
     are applied once more, which leaves the state unchanged because the merge is idempotent. The
-    final table (every exam column) and the quarantine of conflicting registrations are written
-    out; the final table is returned.
+    final table (every exam column) and the quarantine of conflicting registrations are the two
+    partitions (``conflito=false`` / ``true``) of one write; the final table is returned.
     """
     deliveries = with_file_order(read_table(spark, data_dir, "exam_entries"))
     root = run_folder(spark, "exam-upsert")
@@ -133,7 +133,10 @@ def exam_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     state = latest_delivery_state(state, deliveries.where(F.col(FILE_ORDER) > years[0]), "NU_INSCRICAO")
     state.write.mode("overwrite").parquet(f"{root}/state/v1")
     state = latest_delivery_state(spark.read.parquet(f"{root}/state/v1"), deliveries, "NU_INSCRICAO")
-    table, quarantine = split_conflicts(state, "NU_INSCRICAO")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    table.write.mode("overwrite").parquet(f"{root}/registrations")
-    return spark.read.parquet(f"{root}/registrations").select(*REGISTRATION_COLUMNS)
+    # One write holds both outcomes, partitioned by whether the key conflicts, so the final
+    # state is computed once; the table and the quarantine are its two partitions.
+    counts = state.groupBy("NU_INSCRICAO").agg(F.count(F.lit(1)).alias("__n"))
+    resolved = state.join(counts, on="NU_INSCRICAO").withColumn("conflito", F.col("__n") > 1).drop("__n")
+    resolved.write.mode("overwrite").partitionBy("conflito").parquet(f"{root}/resolved")
+    table = spark.read.parquet(f"{root}/resolved/conflito=false").drop(FILE_ORDER)
+    return table.select(*REGISTRATION_COLUMNS)
