@@ -7,7 +7,7 @@ Subpackages:
 - ``operators``: generic ``DataFrame -> DataFrame`` operators that know nothing about education
   (codebooks, nesting, sentinels, windows, aggregates, joins, profiles, ML).
 - ``sources``: the layered lake (read, write, partition replace), raw text scans and the landing zone.
-- ``plans``: the education pipelines and reports built from those operators.
+- ``plans``: the education jobs and reports built from those operators.
 - ``streaming``: Structured Streaming jobs over arriving exam deliveries.
 """
 
