@@ -14,6 +14,7 @@ from microlake.jobs import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="microlake", description="Run a microlake job over a folder of tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")

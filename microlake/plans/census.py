@@ -28,6 +28,7 @@ PREFIX_RULES = (("QT_", digits_to_int), ("DT_", parse_compact_date))
 
 
 def census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw school census table (every column a string)."""
     return read_table(spark, data_dir, "school_census")
 
 

@@ -318,6 +318,7 @@ def subject_sheets(df: DataFrame, with_scores: bool = True) -> DataFrame:
 
 
 def sheet_columns(with_scores: bool = True) -> list[str]:
+    """Columns :func:`subject_sheets` needs from the exam tables."""
     cols = ["NU_INSCRICAO", "NU_ANO"]
     for s in L.SUBJECTS:
         cols += [f"TP_PRESENCA_{s}", f"CO_PROVA_{s}", f"TX_RESPOSTAS_{s}", f"TX_GABARITO_{s}"]

@@ -67,6 +67,7 @@ def load_exam_silver(df: DataFrame, table_path: str, years) -> None:
 
 
 def read_exam_silver(spark: SparkSession, table_path: str, like: DataFrame) -> DataFrame:
+    """Read the silver exam table back with ``ANO_PROVA`` as a string."""
     return read_partitioned(spark, table_path, partition_schema(silver_exam(like), "ANO_PROVA"))
 
 

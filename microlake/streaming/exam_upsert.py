@@ -47,6 +47,7 @@ def start_upsert(stream: DataFrame, root: str, key: str = "NU_INSCRICAO", availa
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The registration state written by the last committed micro-batch, if any."""
     last = _last_commit(spark, f"{root}/commits")
     return None if last is None else spark.read.parquet(f"{root}/state/v={last}")
 

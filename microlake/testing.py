@@ -53,6 +53,7 @@ def _norm(v, digits: int):
 
 
 def normalise(rows, digits: int = 6) -> Counter:
+    """Rows as a bag with floats rounded, NaN as NULL and dates as ISO text."""
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
@@ -67,4 +68,5 @@ def diff_rows(left_rows, right_rows, digits: int = 6, show: int = 5) -> str | No
 
 
 def spark_rows(df) -> list[tuple]:
+    """A DataFrame's rows as plain tuples."""
     return [tuple(r) for r in df.collect()]
