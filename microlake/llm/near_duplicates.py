@@ -12,7 +12,6 @@ of one band are compared in full. Links inside a component can't change the resu
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.llm import words
+from microlake.llm.tables import SharedTables
 
 #: Bands of minima. A pair at the default threshold shares none with probability (1 - 0.8 ** 5) ** 40, about 1 in 8 million.
 BANDS = 40
@@ -136,23 +136,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
-class _Store:
-    """Writes intermediate tables to a new folder under the session's checkpoint folder, which cuts their lineage."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.n = spark, 0
-        base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        if not base:
-            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
-        self.folder = f"{base.rstrip('/')}/near-duplicates-{uuid.uuid4().hex}"
-
-    def save(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        df.write.parquet(path := f"{self.folder}/{self.n}")
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
-def connected_components(links: DataFrame, store: _Store) -> DataFrame:
+def connected_components(links: DataFrame, store: SharedTables) -> DataFrame:
     """id and component for every id in the links (a, b): the smallest id that it is connected with.
 
     Each round takes the least label of an id and its neighbours, hands it to the id that the old label names as well, and
@@ -181,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows comes back once, with its largest set and its smallest component; rows without an id share one row without a component.
     Thresholds under 80 need more bands than the defaults to find every link.
     """
-    store = _Store(docs.sparkSession)
+    store = SharedTables(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("id").cast("long"), F.col("text").cast("string"))
     signed = store.save(_signatures(texts, shingle_words))
     filled = signed.where("n > 0 and id is not null")
