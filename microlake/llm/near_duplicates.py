@@ -5,9 +5,9 @@ that set. Texts that agree on all minima of a band are candidates. Only the low
 packed into a few integers: the share of equal lanes, less what chance collisions add, estimates the Jaccard similarity with
 one population count. Pairs well below the threshold end there; all others are confirmed on the full sets.
 
-Large groups never expand into all pairs. Texts with equal sets first collapse into one. Then each text is compared with one
-member of each of its bands, confirmed links join texts into components, and only texts that are still in different components
-of one band are compared in full. Links inside a component can't change the result, so leaving them out loses nothing.
+Large groups never expand into all pairs. Texts with equal sets first collapse into one. Then each text is compared with the hub
+of each of its bands, confirmed links join texts into components, and only texts that are still in different components of one
+band are compared with each other. Links inside a component can't change the result, so leaving them out loses nothing.
 """
 
 from __future__ import annotations
@@ -31,8 +31,12 @@ LANES = 32
 #: How far the estimate may lie under the threshold before a pair is given up: 4.5 standard errors at the default sizes.
 MARGIN = 0.155
 
+#: Bits of the parity bitmap.
+PARITY = 1024
+
 _HASHES = BANDS * BAND_ROWS
 _PACKED = -(-_HASHES // LANES)
+_SKETCH = _PACKED + PARITY // 64 + 1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +77,10 @@ def signature(shingles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
-    """id, n, set_a and set_b (which together name the set), bands and packed for each text; bands are null for an empty set."""
+    """id, n, set_a and set_b (which together name the set), bands and packed for each text.
+
+    packed holds the low bits of the minima, then the parity bitmap, then n.
+    """
     rng = np.random.default_rng(7)
     a, b = rng.integers(0, 1 << 31, _HASHES, np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 1 << 32, _HASHES, np.uint32)
     fold = rng.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,10 +96,13 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
                 low = np.zeros((len(n), _PACKED * LANES), np.uint64)
                 low[:, :_HASHES] = (minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
                 packed = (low.reshape(-1, _PACKED, LANES) << shifts).sum(2)
+                counts = [np.bincount(shingles[i:j] & np.uint64(PARITY - 1), minlength=PARITY) for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+                parity = np.packbits(np.stack(counts).astype(np.uint8) & 1, axis=1).view(np.uint64)
+                packed = np.concatenate([packed, parity, n.astype(np.uint64)[:, None]], axis=1)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, words.mix(shingles))]
                 keys = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
                 lists = lambda x, width: pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, width), pa.int32()), pa.array(x.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["id"][first:last], pa.array(n), *map(pa.array, keys), lists(bands, BANDS), lists(packed, _PACKED)], ["id", "n", "set_a", "set_b", "bands", "packed"])
+                yield pa.RecordBatch.from_arrays([batch["id"][first:last], pa.array(n), *map(pa.array, keys), lists(bands, BANDS), lists(packed, _SKETCH)], ["id", "n", "set_a", "set_b", "bands", "packed"])
 
     return texts.mapInArrow(sign, "id long, n long, set_a long, set_b long, bands array<long>, packed array<long>")
 
@@ -110,6 +120,14 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - differ / _HASHES - chance) / (1 - chance)
 
 
+def may_be_linked(left: str, right: str, percent: int) -> Column:
+    """False only if two packed signatures prove that their sets differ in too many shingles for a link."""
+    apart = F.lit(0)
+    for k in range(_PACKED, _SKETCH - 1):
+        apart = apart + F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k]))
+    return apart * (100 + percent) <= (F.col(left)[_SKETCH - 1] + F.col(right)[_SKETCH - 1]) * (100 - percent)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have a Jaccard similarity of at least `percent` hundredths."""
 
@@ -157,6 +175,44 @@ def connected_components(links: DataFrame, store: SharedTables) -> DataFrame:
             return labels
 
 
+class _Groups:
+    """Components of texts, grown by confirming candidate pairs (a, b, similarity), the most similar ones first."""
+
+    def __init__(self, texts: DataFrame, size: int, percent: int, store: SharedTables) -> None:
+        self.confirm = lambda pairs: _confirmed(pairs, texts, size, percent)
+        self.store = store
+        self.links = self.tried = store.save(texts.sparkSession.createDataFrame([], "a long, b long"))
+        self.components = store.save(texts.sparkSession.createDataFrame([], "id long, component long"))
+
+    def _open(self, pairs: DataFrame) -> DataFrame:
+        """Pairs not tried yet whose texts are still in different components."""
+        label = lambda end: self.components.select(F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
+        apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+        return apart.select("a", "b", "similarity").join(self.tried, ["a", "b"], "left_anti")
+
+    def link(self, pairs: DataFrame) -> None:
+        """Confirms pairs until each is linked, refused, or inside one component.
+
+        A round tries each text's best pair, so a large group needs about as many confirmations as it has texts. When a round
+        finds no link, all pairs that are still open are tried at once.
+        """
+        last = False
+        while True:
+            pairs = self.store.save(self._open(pairs))
+            if pairs.isEmpty():
+                return
+            best = pairs if last else pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
+            best = self.store.save(best.select("a", "b"))
+            found = self.store.save(self.confirm(best))
+            self.tried = self.tried.union(best)
+            if not found.isEmpty():
+                self.links = self.links.union(found)
+                self.components = connected_components(self.links, self.store)
+            if last:
+                return
+            last = found.isEmpty()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """id, n_shingles and component of every row of docs, which has the columns id (long) and text.
 
@@ -173,28 +229,30 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     members = store.save(filled.join(sets, ["set_a", "set_b", "n"]).select("id", "first"))
     firsts = filled.join(sets.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     entries = firsts.select("id", "packed", F.posexplode("bands").alias("band", "value"))
-    # Of each band's texts one is the hub; which one depends on the band, so a text meets many different hubs.
-    busy = store.save(entries.groupBy("band", "value").agg(F.count("id").alias("n"), F.min_by("id", F.xxhash64("id", "value")).alias("hub")).where("n > 1").drop("n"))
+    # Of each band's texts one is the hub: the same few texts lead most bands of a large group, so trees there are few and wide.
+    order = F.xxhash64("id")
+    busy = store.save(entries.groupBy("band", "value").agg(F.count("id").alias("n"), F.min_by("id", order).alias("hub")).where("n > 1").drop("n"))
     shared = store.save(entries.join(busy, ["band", "value"]).select("value", "id", "hub"))
     packed = firsts.select("id", "packed")
     least = percent / 100 - MARGIN
 
     hubs = shared.where("id != hub").select("id", "hub").distinct()
-    near = hubs.join(packed, "id").join(packed.select(F.col("id").alias("hub"), F.col("packed").alias("hub_packed")), "hub").select("id", "hub", estimated_similarity("packed", "hub_packed").alias("similarity")).where(F.col("similarity") >= least)
-    tried = store.save(near.groupBy("id").agg(F.max_by("hub", F.struct("similarity", "hub")).alias("hub")).select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    links = store.save(_confirmed(tried, texts, shingle_words, percent))
-    components = connected_components(links, store)
+    compared = hubs.join(packed, "id").join(packed.select(F.col("id").alias("hub"), F.col("packed").alias("hub_packed")), "hub")
+    near = compared.where(may_be_linked("packed", "hub_packed", percent)).select(F.col("id").alias("a"), F.col("hub").alias("b"), estimated_similarity("packed", "hub_packed").alias("similarity")).where(F.col("similarity") >= least)
+    groups = _Groups(texts, shingle_words, percent, store)
+    groups.link(store.save(near))
 
     # Texts of one band that are in different components: the largest component of a band needs no comparison within.
-    labelled = shared.join(components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    labelled = shared.join(groups.components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     sizes = labelled.groupBy("value", "component").agg(F.count("id").alias("n")).groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("component").alias("parts")).where("parts > 1").drop("parts")
     open_bands = store.save(labelled.join(sizes, "value").join(packed, "id"))
     outside = open_bands.where("component != main").select("value", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("packed").alias("packed_a"))
     others = open_bands.select("value", F.col("id").alias("b"), F.col("component").alias("component_b"), "main", F.col("packed").alias("packed_b"))
+    similarity = estimated_similarity("packed_a", "packed_b")
     different = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    left = outside.join(others, "value").where(different & (estimated_similarity("packed_a", "packed_b") >= least)).select("a", "b").distinct()
-    links = links.union(_confirmed(store.save(left.join(tried, ["a", "b"], "left_anti")), texts, shingle_words, percent))
-    components = connected_components(links, store)
+    left = outside.join(others, (outside["value"] == others["value"]) & different & may_be_linked("packed_a", "packed_b", percent) & (similarity >= least)).select("a", "b", similarity.alias("similarity")).distinct()
+    groups.link(store.save(left))
+    components = groups.components
 
     grouped = members.join(components.select(F.col("id").alias("first"), "component"), "first", "left").groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("component"))
     counts = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
