@@ -21,7 +21,7 @@ from microlake.operators.ml import forest_pipeline
 from microlake.operators.shape import flatten_structs, nest_columns, rebalance, rename_columns, tag_and_drop, union_by_name
 from microlake.operators.windows import dense_renumber, keep_first
 from microlake.plans import layouts as L
-from microlake.plans.census import census, gold_city_year, silver_census, typed_census
+from microlake.plans.census import census, city_year_totals, typed_census
 from microlake.plans.exam import exam_rows, file_year
 from microlake.plans.items import read_items_silver, silver_items
 from microlake.plans.landing import csv_candidates
@@ -64,10 +64,10 @@ def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the city-year gold table twice, the second time with a wider schema."""
-    silver = silver_census(census(spark, data_dir))
+    df = census(spark, data_dir)
     path = lake_path(run_folder(spark, "schema-overwrite"), NAMESPACE, "gold", "censo-escolar-dimension")
-    overwrite_table(gold_city_year(silver), path)
-    overwrite_table(gold_city_year(silver, keep_natural_key=True), path)
+    overwrite_table(city_year_totals(df), path)
+    overwrite_table(city_year_totals(df, keep_natural_key=True), path)
     return spark.read.parquet(path)
 
 
@@ -136,20 +136,16 @@ def flag_indicator_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(L.CENSUS_YEAR, "CO_ENTIDADE", flag_indicator("IN_ALIMENTACAO", "1").alias("QT_ALIMENTACAO"))
 
 
-def _group_leaves(df: DataFrame, group: str, prefix: str) -> list[str]:
-    return [c for c in L.census_groups(df.columns)[group] if c.startswith(prefix)]
-
-
 def row_flag_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school, how many of the 44 infrastructure flags say yes."""
     df = census(spark, data_dir)
-    return df.select(L.CENSUS_YEAR, "CO_ENTIDADE", count_equal(_group_leaves(df, "INFRAESTRUTURA", "IN_"), "1").alias("QT_INFRAESTRUTURA"))
+    return df.select(L.CENSUS_YEAR, "CO_ENTIDADE", count_equal(L.INFRASTRUCTURE_FLAGS, "1").alias("QT_INFRAESTRUTURA"))
 
 
 def row_sum_nullsafe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school, the 19 equipment counts summed with NULL as 0."""
     df = typed_census(census(spark, data_dir))
-    return df.select(L.CENSUS_YEAR, "CO_ENTIDADE", sum_nullsafe(_group_leaves(df, "EQUIPAMENTOS", "QT_")).alias("QT_EQUIPAMENTOS"))
+    return df.select(L.CENSUS_YEAR, "CO_ENTIDADE", sum_nullsafe(L.EQUIPMENT_COUNTS).alias("QT_EQUIPAMENTOS"))
 
 
 def fill_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:

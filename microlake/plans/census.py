@@ -61,7 +61,7 @@ def census_school_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_sentinels(df: DataFrame) -> DataFrame:
     """Replace 88888 in the staff and equipment counts by the per-year cap (columns already int)."""
-    return sentinel_to_max(df, L.CENSUS_SENTINEL_COLUMNS, L.CENSUS_SENTINEL, by=YEAR)
+    return sentinel_to_max(df, [c for c in L.CENSUS_SENTINEL_COLUMNS if c in df.columns], L.CENSUS_SENTINEL, by=YEAR)
 
 
 def census_sentinel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,12 +229,13 @@ def school_history_batch(df: DataFrame) -> DataFrame:
 
 def silver_census(df: DataFrame) -> DataFrame:
     """Fold names, type by prefix, repair sentinels, drop placeholder tax ids, decode every
-    coded column and nest the 25 column groups; the year becomes ``ANO_CENSO``."""
+    coded column and nest the columns in groups; the year becomes ``ANO_CENSO``. Any subset of the
+    census columns will do."""
     groups = L.census_groups(df.columns)
     folded = df.withColumns({c: fold_accents(c) for c in L.CENSUS_FOLDED if c in df.columns})
     typed = typed_census(folded)
     repaired = repair_sentinels(typed)
-    cleaned = sentinel_to_null(repaired, L.TAX_ID_COLUMNS, L.TAX_ID_PLACEHOLDER)
+    cleaned = sentinel_to_null(repaired, [c for c in L.TAX_ID_COLUMNS if c in df.columns], L.TAX_ID_PLACEHOLDER)
     decoded = apply_codebook(cleaned, L.census_codebooks(df.columns))
     nested = nest_columns(decoded, [YEAR], groups)
     return nested.withColumnRenamed(YEAR, "ANO_CENSO")
@@ -266,22 +267,18 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
     coincides (and so share a hash) are merged, giving one row per key. With
     ``keep_natural_key`` the rows stay per natural key.
     """
-    def leaves(group: str, prefix: str) -> list[str]:
-        return [f.name for f in silver.schema[group].dataType.fields if f.name.startswith(prefix)]
-
-    internet = [f"INTERNET.{c}" for c in leaves("INTERNET", "IN_") if c not in ("IN_INTERNET", "IN_REDES_SOCIAIS")]
-    equipment = [f"EQUIPAMENTOS.{c}" for c in leaves("EQUIPAMENTOS", "QT_")]
-    infra = [f"INFRAESTRUTURA.{c}" for c in leaves("INFRAESTRUTURA", "IN_")]
-    shifts = leaves("TURNO", "IN_")
+    internet = [f"uso_internet.{c}" for c in L.INTERNET_USE_FLAGS]
+    equipment = [f"equipamentos.{c}" for c in L.EQUIPMENT_COUNTS]
+    infra = [f"infraestrutura.{c}" for c in L.INFRASTRUCTURE_FLAGS]
     per_school = silver.select(
-        F.col("ANO_CENSO"), F.col("ENDERECO_ESCOLA.NO_MUNICIPIO").alias("NO_MUNICIPIO"), F.col("ENDERECO_ESCOLA.SG_UF").alias("SG_UF"),
-        *[count_equal([f"TURNO.{c}"], "Sim").alias("QT_" + c[3:]) for c in shifts],
-        count_equal(["ALIMENTACAO.IN_ALIMENTACAO"], "Oferece").alias("QT_ALIMENTACAO"),
+        F.col("ANO_CENSO"), F.col("escola.NO_MUNICIPIO").alias("NO_MUNICIPIO"), F.col("escola.SG_UF").alias("SG_UF"),
+        *[count_equal([f"turnos.{c}"], "Sim").alias("QT_" + c[3:]) for c in L.SHIFT_FLAGS],
+        count_equal([f"alimentacao.{L.MEALS_FLAG}"], "Oferece").alias("QT_ALIMENTACAO"),
         count_equal(internet, "Sim").alias("QT_INTERNET"),
         sum_nullsafe(equipment).alias("QT_EQUIPAMENTOS"),
         count_equal(infra, "Sim").alias("QT_INFRAESTRUTURA"),
     )
-    measures = ["QT_" + c[3:] for c in shifts] + ["QT_ALIMENTACAO", "QT_INTERNET", "QT_EQUIPAMENTOS", "QT_INFRAESTRUTURA"]
+    measures = ["QT_" + c[3:] for c in L.SHIFT_FLAGS] + ["QT_ALIMENTACAO", "QT_INTERNET", "QT_EQUIPAMENTOS", "QT_INFRAESTRUTURA"]
     natural = ["ANO_CENSO", "NO_MUNICIPIO", "SG_UF"]
     # Sum per natural key first and hash once per city-year. Natural keys whose concatenation
     # coincides share a hash, so the (small) per-key sums are merged by hash once more.
@@ -292,9 +289,15 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
     return keyed.groupBy("ID_CIDADE_ANO").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
 
+def city_year_totals(df: DataFrame, **options) -> DataFrame:
+    """The city-year table straight from census rows, cleaning only the columns it needs."""
+    needed = [YEAR, "NO_MUNICIPIO", "SG_UF", *L.SHIFT_FLAGS, L.MEALS_FLAG, *L.INTERNET_USE_FLAGS, *L.EQUIPMENT_COUNTS, *L.INFRASTRUCTURE_FLAGS]
+    return gold_city_year(silver_census(df.select(*needed)), **options)
+
+
 def census_city_year_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the city-year gold table from the census (whole table replaced) and read it back."""
-    gold = gold_city_year(silver_census(census(spark, data_dir)))
+    gold = city_year_totals(census(spark, data_dir))
     path = f"{run_folder(spark, 'census-gold')}/censo-escolar-dimension"
     overwrite_table(gold, path)
     return spark.read.parquet(path)

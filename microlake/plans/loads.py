@@ -13,20 +13,17 @@ from pyspark.sql import functions as F
 
 from microlake.operators.lookups import collect_bounded
 from microlake.plans.exam import file_year
-from microlake.session import read_table, run_folder
+from microlake.session import read_table, read_written, run_folder
 from microlake.sources.lake import replace_partition
 
 
 # ---------------------------------------------------------------------------------------------
 # Resumable loads
 
-def completed_editions(spark: SparkSession, log_path: str) -> set[str]:
-    """Editions recorded as completely written in the load log."""
-    try:
-        rows = collect_bounded(spark.read.parquet(log_path).select("edition").distinct(), 100_000)
-    except Exception:
-        return set()
-    return {r[0] for r in rows}
+def completed_editions(spark: SparkSession, log_path: str, editions: Sequence[str]) -> set[str]:
+    """Those of the given editions that the load log records as completely written."""
+    log = read_written(spark, log_path, "edition string")
+    return set() if log is None else {r[0] for r in log.where(F.col("edition").isin(list(editions))).distinct().collect()}
 
 
 def resumable_load(df: DataFrame, table_path: str, column: str, editions: Sequence[str], log_path: str) -> list[str]:
@@ -37,7 +34,7 @@ def resumable_load(df: DataFrame, table_path: str, column: str, editions: Sequen
     Each edition is logged only after its write commits. Returns the editions loaded now.
     """
     spark = df.sparkSession
-    done = completed_editions(spark, log_path)
+    done = completed_editions(spark, log_path, editions)
     loaded = []
     for edition in editions:
         if edition in done:

@@ -15,7 +15,7 @@ from microlake.operators.joins import conformed_key_join, star_join
 from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import nest_columns, rename_columns
 from microlake.plans import layouts as L
-from microlake.plans.census import census, gold_city_year, load_census_silver, silver_census
+from microlake.plans.census import census, city_year_totals, gold_city_year, load_census_silver, silver_census
 from microlake.plans.exam import eligible, exam_rows, with_correct_counts
 from microlake.plans.items import load_items_silver, silver_items
 from microlake.session import read_table, run_folder
@@ -178,7 +178,7 @@ def city_year_key_exam(spark: SparkSession, data_dir: str) -> DataFrame:
 def exam_census_city_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exam outcomes per city-year left-joined to the census city-year measures."""
     left = exam_city_years(spark, data_dir)
-    right = gold_city_year(silver_census(census(spark, data_dir)))
+    right = city_year_totals(census(spark, data_dir))
     joined = conformed_key_join(left, right, "ID_CIDADE_ANO", "left")
     return joined.select(
         "ID_CIDADE_ANO", "ANO_PROVA", "NO_MUNICIPIO_ESC", "SG_UF_ESC", "candidatos", "nota_media",

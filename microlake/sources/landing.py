@@ -89,10 +89,9 @@ def route_files(files: DataFrame, name_col: str, routes: Sequence[tuple[str, str
         F.coalesce(F.col("dataset"), F.raise_error(F.concat(F.lit("no bronze dataset for file "), name))),
     ).withColumn("target", target_name(F.col("dataset"), name))
     clash = F.count(F.lit(1)).over(Window.partitionBy("target"))
-    return routed.withColumn(
-        "target",
-        F.when(clash == 1, F.col("target")).otherwise(F.raise_error(F.concat(F.lit("two files route to "), F.col("target")))),
-    )
+    # Both columns carry the check, so it runs whichever of them a caller keeps.
+    checked = lambda c: F.when(F.col("__files") == 1, F.col(c)).otherwise(F.raise_error(F.concat(F.lit("two files route to "), F.col("target"))))
+    return routed.withColumn("__files", clash).withColumns({c: checked(c) for c in ("dataset", "target")}).drop("__files")
 
 
 def _copy_members(archive: str, dest_root: str, suffix: str | None, fs) -> list[tuple]:
@@ -123,8 +122,16 @@ def _copy_members(archive: str, dest_root: str, suffix: str | None, fs) -> list[
     return out
 
 
+def _spread(paths: DataFrame, column: str) -> DataFrame:
+    """As many partitions as paths: the rows are tiny, but each stands for a whole file's work.
+
+    The number is given, so adaptive execution leaves the small partitions apart.
+    """
+    return paths.repartition(max(1, paths.count()), column)
+
+
 def extract_archives(archives: DataFrame, path_col: str, dest_root: str, suffix: str | None = None) -> DataFrame:
-    """Extract ZIP members to ``dest_root`` (one task per archive), returning what was written.
+    """Extract ZIP members to ``dest_root`` (spread over tasks), returning what was written.
 
     Folders are skipped, member names are flattened to their base name and, with ``suffix``, only
     names whose lower case ends in it are kept. Two members with one base name fail the task
@@ -145,8 +152,7 @@ def extract_archives(archives: DataFrame, path_col: str, dest_root: str, suffix:
             yield pd.DataFrame(rows, columns=["archive", "member", "target", "bytes"])
 
     ship_package(archives.sparkSession)
-    one_per_task = archives.select(path_col).distinct().repartition(F.col(path_col))
-    return one_per_task.mapInPandas(run, "archive string, member string, target string, bytes long")
+    return _spread(archives.select(path_col).distinct(), path_col).mapInPandas(run, "archive string, member string, target string, bytes long")
 
 
 def copy_files(files: DataFrame, src_col: str, dst_col: str) -> DataFrame:
@@ -167,4 +173,4 @@ def copy_files(files: DataFrame, src_col: str, dst_col: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["source", "target", "bytes"])
 
     ship_package(files.sparkSession)
-    return files.select(src_col, dst_col).mapInPandas(run, "source string, target string, bytes long")
+    return _spread(files.select(src_col, dst_col), src_col).mapInPandas(run, "source string, target string, bytes long")

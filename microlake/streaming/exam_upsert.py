@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from microlake.plans.loads import REGISTRATION_COLUMNS, latest_delivery_state, split_conflicts, with_file_order
-from microlake.session import run_folder
+from microlake.session import read_written, run_folder
 from microlake.streaming.sources import delivery_stream
 
 
 def _last_commit(spark: SparkSession, commits: str, before: int | None = None) -> int | None:
-    try:
-        df = spark.read.parquet(commits)
-    except Exception:
+    df = read_written(spark, commits, "batch_id long")
+    if df is None:
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)

@@ -51,3 +51,21 @@ def test_no_cross_joins_or_row_udfs(spark, small_dir):
         text = plan(JOBS[name](spark, small_dir))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in text, (name, bad)
+
+
+def test_city_year_totals_ignore_column_order(spark, small_dir):
+    df = census.census(spark, small_dir)
+    shuffled = df.select(*sorted(df.columns, reverse=True))
+    whole = census.gold_city_year(census.silver_census(shuffled))
+    assert sorted(map(str, census.city_year_totals(shuffled).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_clashing_targets_fail_whatever_column_is_kept(spark):
+    import pytest
+
+    from microlake.sources.landing import route_files
+
+    # Two made-up names that lead to one target.
+    files = spark.createDataFrame([("microdados_enem_2019.csv", 1), ("MICRODADOS_ENEM_2019.csv", 2)], "name string, size long")
+    with pytest.raises(Exception, match="two files route to"):
+        route_files(files, "name").groupBy("dataset").sum("size").collect()

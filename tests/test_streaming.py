@@ -1,6 +1,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from microlake.plans.loads import REGISTRATION_COLUMNS, split_conflicts
 from microlake.streaming.exam_counts import start_year_counts, year_counts
@@ -62,3 +63,20 @@ def test_replayed_batches_apply_once(spark, small_dir, scratch):
     count_batch(ex.select("NU_ANO", "SG_UF_PROVA", "NU_INSCRICAO"), 0, partials)
     count_batch(ex.select("NU_ANO", "SG_UF_PROVA", "NU_INSCRICAO"), 0, partials)
     assert year_counts(spark, partials).agg({"linhas": "sum"}).first()[0] == ex.count()
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, scratch):
+    from microlake.streaming.exam_counts import exam_stream_year_counts
+
+    for table in ("exam_entries", "exam_entries_legacy"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert sorted(exam_stream_year_counts(spark, scratch).collect()) == sorted(exam_stream_year_counts(spark, small_dir).collect())
+
+
+def test_unreadable_commit_log_stops_the_upsert(spark, small_dir, scratch):
+    root = os.path.join(scratch, "damaged")
+    os.makedirs(os.path.join(root, "commits"))
+    with open(os.path.join(root, "commits", "part-0.parquet"), "w") as f:
+        f.write("deliberately damaged for this test")
+    with pytest.raises(Exception, match="part-0"):
+        current_state(spark, root)
