@@ -2,7 +2,7 @@
 
 Reputation is the share of good pages among a host's labelled ones. Hosts have few of those, so each share is shrunk by a
 beta-binomial prior that its registered domain gives, the domain's by one that its public suffix gives, and the suffix's by the
-share of all labelled pages. How strongly a level shrinks follows from how much its members differ. A page is blocked only if
+mean share of all labelled hosts. How strongly a level shrinks follows from how much its members differ. A page is blocked only if
 even the upper bound of its host's posterior share lies below a threshold: the less is known, the less is blocked.
 
 All steps are DataFrame expressions, aggregates and joins.
@@ -82,8 +82,9 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     # One row for each host with labelled pages, which every level below starts from.
     store = SharedTables(outcomes.sparkSession, "host-outcomes")
     counted = store.save(counted.withColumns({"domain": registered_domain(host), "suffix": public_suffix(host)}))
-    total = counted.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    overall = ((total.good or 0) + 1) / ((total.n or 0) + 2)
+    # Each host counts once here, so that one very large host doesn't decide for hosts that nothing is known about.
+    total = counted.agg(F.count("n").alias("hosts"), F.sum(F.col("good") / F.col("n")).alias("good")).first()
+    overall = ((total.good or 0) + 1) / (total.hosts + 2)
 
     own = F.sum("good") / F.sum("n")
     by_suffix = level(counted, "suffix").withColumn("share", (F.col("good") + 2 * overall) / (F.col("n") + 2))
