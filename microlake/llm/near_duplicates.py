@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microlake.llm import words
@@ -67,13 +67,16 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def signature(shingles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least value of each hash function over one set."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    out = np.full(len(a), 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(low), 512):
-        np.minimum(out, ((low[i : i + 512] ^ b) * a).min(0), out=out)
-    return out
+def signatures(shingles: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least value of each hash function over each set; an empty set has the greatest possible value everywhere."""
+    low = (shingles >> np.uint64(32)).astype(np.uint32)
+    filled = np.flatnonzero(np.diff(offsets))
+    out = np.full((len(a), len(offsets) - 1), 0xFFFFFFFF, np.uint32)
+    value = np.empty_like(low)
+    for k in range(len(a) if len(low) else 0):
+        np.multiply(np.bitwise_xor(low, b[k], out=value), a[k], out=value)
+        out[k, filled] = np.minimum.reduceat(value, offsets[filled])
+    return out.T
 
 
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
@@ -91,7 +94,7 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
             for first, last in words.slices(batch["text"]):
                 shingles, offsets = shingle_sets(batch["text"][first:last], size)
                 n = np.diff(offsets)
-                minima = np.stack([signature(shingles[i:j], a, b) for i, j in zip(offsets[:-1], offsets[1:], strict=True)])
+                minima = signatures(shingles, offsets, a, b)
                 bands = words.mix((minima.astype(np.uint64).reshape(-1, BANDS, BAND_ROWS) * fold).sum(2) + np.arange(BANDS, dtype=np.uint64))
                 low = np.zeros((len(n), _PACKED * LANES), np.uint64)
                 low[:, :_HASHES] = (minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
@@ -181,36 +184,34 @@ class _Groups:
     def __init__(self, texts: DataFrame, size: int, percent: int, store: SharedTables) -> None:
         self.confirm = lambda pairs: _confirmed(pairs, texts, size, percent)
         self.store = store
-        self.links = self.tried = store.save(texts.sparkSession.createDataFrame([], "a long, b long"))
+        self.links = store.save(texts.sparkSession.createDataFrame([], "a long, b long"))
         self.components = store.save(texts.sparkSession.createDataFrame([], "id long, component long"))
 
     def _open(self, pairs: DataFrame) -> DataFrame:
-        """Pairs not tried yet whose texts are still in different components."""
+        """Pairs whose texts are still in different components."""
         label = lambda end: self.components.select(F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
         apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
-        return apart.select("a", "b", "similarity").join(self.tried, ["a", "b"], "left_anti")
+        return apart.select("a", "b", "similarity")
 
     def link(self, pairs: DataFrame) -> None:
         """Confirms pairs until each is linked, refused, or inside one component.
 
-        A round tries each text's best pair, so a large group needs about as many confirmations as it has texts. When a round
-        finds no link, all pairs that are still open are tried at once.
+        The first round tries each text's most similar partner and every further round eight times as many, so large groups, which
+        the first rounds join, need few confirmations, and the number of rounds stays small.
         """
-        last = False
+        partners = 1
         while True:
-            pairs = self.store.save(self._open(pairs))
+            rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
+            pairs = self.store.save(self._open(pairs).withColumn("rank", rank))
             if pairs.isEmpty():
                 return
-            best = pairs if last else pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-            best = self.store.save(best.select("a", "b"))
-            found = self.store.save(self.confirm(best))
-            self.tried = self.tried.union(best)
+            tried = pairs.where(F.col("rank") <= partners).select("a", "b")
+            pairs = pairs.where(F.col("rank") > partners).drop("rank")
+            found = self.store.save(self.confirm(tried))
             if not found.isEmpty():
                 self.links = self.links.union(found)
                 self.components = connected_components(self.links, self.store)
-            if last:
-                return
-            last = found.isEmpty()
+            partners *= 8
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
