@@ -12,7 +12,7 @@ def digits_to_int(col: Column | str) -> Column:
     ``'1.5'``, ``'x'``, ``''`` and ``' 7'`` all give NULL; nothing throws under ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def plain_decimal(col: Column | str) -> Column:
@@ -22,4 +22,4 @@ def plain_decimal(col: Column | str) -> Column:
     ``'n/d'``, ``'x'`` and empty strings give NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), c.try_cast("double"))

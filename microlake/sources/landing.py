@@ -94,21 +94,25 @@ def route_files(files: DataFrame, name_col: str, routes: Sequence[tuple[str, str
     return routed.withColumn("__files", clash).withColumns({c: checked(c) for c in ("dataset", "target")}).drop("__files")
 
 
+def _filesystem(path: str) -> tuple:
+    """The file system that holds a path or URI, and the path inside it."""
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
+def _wanted_members(zf, suffix: str | None) -> list[tuple]:
+    """Base name and entry of each file in an open archive whose name ends in the suffix."""
+    files = [(posixpath.basename(info.filename), info) for info in zf.infolist() if not info.is_dir()]
+    return [(base, info) for base, info in files if suffix is None or base.lower().endswith(suffix.lower())]
+
+
 def _copy_members(archive: str, dest_root: str, suffix: str | None, fs) -> list[tuple]:
     import zipfile
 
     out = []
     with fs.open_input_file(archive) as raw, zipfile.ZipFile(raw) as zf:
-        seen: dict[str, str] = {}
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
-            base = posixpath.basename(info.filename)
-            if suffix is not None and not base.lower().endswith(suffix.lower()):
-                continue
-            if base in seen:
-                raise ValueError(f"members {seen[base]!r} and {info.filename!r} of {archive} share a name")
-            seen[base] = info.filename
+        for base, info in _wanted_members(zf, suffix):
             final = f"{dest_root.rstrip('/')}/{base}"
             part = f"{final}.part-{posixpath.basename(archive)}"
             with zf.open(info) as src, fs.open_output_stream(part) as dst:
@@ -134,25 +138,38 @@ def extract_archives(archives: DataFrame, path_col: str, dest_root: str, suffix:
     """Extract ZIP members to ``dest_root`` (spread over tasks), returning what was written.
 
     Folders are skipped, member names are flattened to their base name and, with ``suffix``, only
-    names whose lower case ends in it are kept. Two members with one base name fail the task
-    instead of overwriting each other. Each member streams through a temporary name and is then
+    names whose lower case ends in it are kept. Members that share a base name, in one archive or
+    in several, fail the call before anything is written. Each member streams through a temporary name and is then
     moved into place, so a retried task leaves no half-written file. ``dest_root`` must be
     storage every executor can reach.
     """
-    from pyarrow import fs as pafs
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import zipfile
+
+        for batch in batches:
+            for archive in batch[path_col]:
+                filesystem, local = _filesystem(archive)
+                with filesystem.open_input_file(local) as raw, zipfile.ZipFile(raw) as zf:
+                    yield pd.DataFrame({"archive": archive, "name": [base for base, _ in _wanted_members(zf, suffix)]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for archive in batch[path_col]:
-                filesystem, local = pafs.FileSystem.from_uri(archive) if "://" in archive else (pafs.LocalFileSystem(), archive)
-                dest = dest_root if "://" not in dest_root else pafs.FileSystem.from_uri(dest_root)[1]
+                filesystem, local = _filesystem(archive)
+                dest = _filesystem(dest_root)[1]
                 filesystem.create_dir(dest, recursive=True)
                 rows.extend(_copy_members(local, dest, suffix, filesystem))
             yield pd.DataFrame(rows, columns=["archive", "member", "target", "bytes"])
 
     ship_package(archives.sparkSession)
-    return _spread(archives.select(path_col).distinct(), path_col).mapInPandas(run, "archive string, member string, target string, bytes long")
+    spread = _spread(archives.select(path_col).distinct(), path_col)
+    found = spread.mapInPandas(names, "archive string, name string").groupBy("name")
+    clash = found.agg(F.count("archive").alias("n"), F.min("archive").alias("one"), F.max("archive").alias("other")).where("n > 1").first()
+    if clash:
+        raise ValueError(f"{clash['n']} archive members are named {clash['name']!r}, for example in {clash['one']} and {clash['other']}")
+    return spread.mapInPandas(run, "archive string, member string, target string, bytes long")
 
 
 def copy_files(files: DataFrame, src_col: str, dst_col: str) -> DataFrame:

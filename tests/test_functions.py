@@ -92,7 +92,7 @@ def test_decode_codes(spark):
 
 
 def test_number_parsing(spark):
-    got = one(spark, digits_to_int("s"), "s string", [("12",), ("1.5",), ("x",), ("",), (" 7",), ("99999999999",), (None,)])
-    assert got == [12, None, None, None, None, None, None]
+    got = one(spark, digits_to_int("s"), "s string", [("12",), ("1.5",), ("x",), ("",), (" 7",), ("99999999999",), (None,), ("12\n",)])
+    assert got == [12, None, None, None, None, None, None, None]
     got = one(spark, plain_decimal("s"), "s string", [("1.25",), ("1,25",), ("n/d",), ("x",), ("-0.5",), ("",), (".5",), ("3e-05",), ("1e",)])
     assert got == [1.25, None, None, None, -0.5, None, 0.5, 3e-05, None]

@@ -129,13 +129,15 @@ def test_city_keys_agree_between_sources(spark):
     assert len(keys) == 1
 
 
-def test_essay_forest_laws(spark, small_dir):
+def test_essay_forest_laws(spark, small_dir, tmp_path, monkeypatch):
     cv = ml.essay_forest_cv(spark, small_dir).first()
     assert (cv.folds, cv.num_trees, cv.max_depth) == (2, 10, 5)
     assert cv.rmse <= 0.8 * cv.baseline_rmse
-    again = ml.essay_forest_cv(spark, small_dir).first()
+    model_path = str(tmp_path / "forest")
+    again = ml.essay_forest_cv(spark, small_dir, model_path).first()
     assert again.rmse == cv.rmse
-    scored = ml.essay_forest_score(spark, small_dir)
+    monkeypatch.delattr(ml, "fit_essay_forest")  # a saved model is scored without training
+    scored = ml.essay_forest_score(spark, small_dir, model_path)
     stats = scored.agg(F.min("label"), F.max("label"), F.min("prediction"), F.max("prediction"),
                        F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)), F.stddev_pop("label"), F.count(F.lit(1))).first()
     assert stats[0] <= stats[2] and stats[3] <= stats[1]

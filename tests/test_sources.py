@@ -98,6 +98,12 @@ def test_extract_archives(spark, scratch):
         zf.writestr("y/A.csv", "2")
     with pytest.raises(Exception):
         extract_archives(spark.createDataFrame([(clash,)], "p string"), "p", os.path.join(scratch, "b2")).collect()
+    again = os.path.join(src, "again.zip")
+    with zipfile.ZipFile(again, "w") as zf:
+        zf.writestr("E/A.CSV", "other rows")
+    with pytest.raises(ValueError, match="A.CSV"):
+        extract_archives(spark.createDataFrame([(archive,), (again,)], "p string"), "p", os.path.join(scratch, "b3"))
+    assert not os.path.exists(os.path.join(scratch, "b3"))
 
 
 def test_find_files_and_footprint(spark, scratch):
