@@ -12,11 +12,11 @@ band are compared with each other. Links inside a component can't change the res
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.llm import words
@@ -113,12 +113,16 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
 def estimated_similarity(left: str, right: str) -> Column:
     """Jaccard similarity estimated from two packed signatures: equal lanes, corrected for lanes that are equal by chance."""
     mask = F.lit(sum(1 << BITS * k for k in range(LANES)) if BITS > 1 else -1).cast("long")
-    differ = F.lit(0)
-    for k in range(_PACKED):
-        x = F.col(left)[k].bitwiseXOR(F.col(right)[k])
+
+    def unequal(x: Column, y: Column) -> Column:
+        x = x.bitwiseXOR(y)
         for shift in range(1, BITS):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differ = differ + F.bit_count(x.bitwiseAND(mask))
+        return F.bit_count(x.bitwiseAND(mask))
+
+    # Functions over arrays keep the generated code of a join condition small enough to be compiled.
+    lanes = F.zip_with(F.slice(left, 1, _PACKED), F.slice(right, 1, _PACKED), unequal)
+    differ = F.aggregate(lanes, F.lit(0), lambda total, n: total + n)
     chance = 2.0**-BITS
     return (1 - differ / _HASHES - chance) / (1 - chance)
 
@@ -131,8 +135,13 @@ def may_be_linked(left: str, right: str, percent: int) -> Column:
     return apart * (100 + percent) <= (F.col(left)[_SKETCH - 1] + F.col(right)[_SKETCH - 1]) * (100 - percent)
 
 
+def _worth_confirming(left: str, right: str, percent: int) -> Column:
+    """Whether two packed signatures leave a link possible, by parity first, which refuses most pairs, then by the estimate."""
+    return may_be_linked(left, right, percent) & (estimated_similarity(left, right) >= percent / 100 - MARGIN)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a Jaccard similarity of at least `percent` hundredths."""
+    """The pairs (a, b and further columns) whose full sets have a Jaccard similarity of at least `percent` hundredths."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,12 +158,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(pairs_columns).filter(pa.array(linked, pa.bool_()))
 
+    pairs_columns, schema = pairs.columns, pairs.schema
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = texts.join(needed, "id", "left_semi").mapInArrow(full, "id long, shingles binary")
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return joined.select(*pairs_columns, "set_a", "set_b").mapInArrow(compare, schema)
 
 
 def connected_components(links: DataFrame, store: SharedTables) -> DataFrame:
@@ -178,40 +188,21 @@ def connected_components(links: DataFrame, store: SharedTables) -> DataFrame:
             return labels
 
 
-class _Groups:
-    """Components of texts, grown by confirming candidate pairs (a, b, similarity), the most similar ones first."""
-
-    def __init__(self, texts: DataFrame, size: int, percent: int, store: SharedTables) -> None:
-        self.confirm = lambda pairs: _confirmed(pairs, texts, size, percent)
-        self.store = store
-        self.links = store.save(texts.sparkSession.createDataFrame([], "a long, b long"))
-        self.components = store.save(texts.sparkSession.createDataFrame([], "id long, component long"))
-
-    def _open(self, pairs: DataFrame) -> DataFrame:
-        """Pairs whose texts are still in different components."""
-        label = lambda end: self.components.select(F.col("id").alias(end), F.col("component").alias(f"component_{end}"))
-        apart = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
-        return apart.select("a", "b", "similarity")
-
-    def link(self, pairs: DataFrame) -> None:
-        """Confirms pairs until each is linked, refused, or inside one component.
-
-        The first round tries each text's most similar partner and every further round eight times as many, so large groups, which
-        the first rounds join, need few confirmations, and the number of rounds stays small.
-        """
-        partners = 1
-        while True:
-            rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
-            pairs = self.store.save(self._open(pairs).withColumn("rank", rank))
-            if pairs.isEmpty():
-                return
-            tried = pairs.where(F.col("rank") <= partners).select("a", "b")
-            pairs = pairs.where(F.col("rank") > partners).drop("rank")
-            found = self.store.save(self.confirm(tried))
-            if not found.isEmpty():
-                self.links = self.links.union(found)
-                self.components = connected_components(self.links, self.store)
-            partners *= 8
+def _merged(pairs: DataFrame, confirm: Callable[[DataFrame], DataFrame], store: SharedTables) -> DataFrame:
+    """id and component for every component that the links among the pairs (a, b, group_a, group_b, similarity) join with another.
+
+    Each text's most similar partner comes first. That joins most groups, so that few pairs are left between different ones; all of
+    these are confirmed in a second round.
+    """
+    best = pairs.groupBy("a").agg(F.max(F.struct("similarity", "b", "group_a", "group_b")).alias("best")).select("a", "best.*")
+    links = store.save(confirm(best)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    merged = connected_components(links, store)
+    label = lambda end: merged.select(F.col("id").alias(f"group_{end}"), F.col("component").alias(f"new_{end}"))
+    apart = pairs.join(label("a"), "group_a", "left").join(label("b"), "group_b", "left").where(F.coalesce("new_a", "group_a") != F.coalesce("new_b", "group_b"))
+    more = store.save(confirm(apart.select(pairs.columns).join(best.select("a", "b"), ["a", "b"], "left_anti")))
+    if more.isEmpty():
+        return merged
+    return connected_components(links.union(more.select("group_a", "group_b")), store)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,27 +226,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     busy = store.save(entries.groupBy("band", "value").agg(F.count("id").alias("n"), F.min_by("id", order).alias("hub")).where("n > 1").drop("n"))
     shared = store.save(entries.join(busy, ["band", "value"]).select("value", "id", "hub"))
     packed = firsts.select("id", "packed")
-    least = percent / 100 - MARGIN
 
     hubs = shared.where("id != hub").select("id", "hub").distinct()
     compared = hubs.join(packed, "id").join(packed.select(F.col("id").alias("hub"), F.col("packed").alias("hub_packed")), "hub")
-    near = compared.where(may_be_linked("packed", "hub_packed", percent)).select(F.col("id").alias("a"), F.col("hub").alias("b"), estimated_similarity("packed", "hub_packed").alias("similarity")).where(F.col("similarity") >= least)
-    groups = _Groups(texts, shingle_words, percent, store)
-    groups.link(store.save(near))
+    near = compared.where(_worth_confirming("packed", "hub_packed", percent)).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    confirm = lambda pairs: _confirmed(store.save(pairs), texts, shingle_words, percent)
+    components = connected_components(confirm(near), store)
 
     # Texts of one band that are in different components: the largest component of a band needs no comparison within.
-    labelled = shared.join(groups.components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
+    labelled = shared.join(components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     sizes = labelled.groupBy("value", "component").agg(F.count("id").alias("n")).groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("component").alias("parts")).where("parts > 1").drop("parts")
     open_bands = store.save(labelled.join(sizes, "value").join(packed, "id"))
-    outside = open_bands.where("component != main").select("value", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("packed").alias("packed_a"))
-    others = open_bands.select("value", F.col("id").alias("b"), F.col("component").alias("component_b"), "main", F.col("packed").alias("packed_b"))
-    similarity = estimated_similarity("packed_a", "packed_b")
-    different = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    left = outside.join(others, (outside["value"] == others["value"]) & different & may_be_linked("packed_a", "packed_b", percent) & (similarity >= least)).select("a", "b", similarity.alias("similarity")).distinct()
-    groups.link(store.save(left))
-    components = groups.components
-
-    grouped = members.join(components.select(F.col("id").alias("first"), "component"), "first", "left").groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("component"))
+    outside = open_bands.where("component != main").select("value", F.col("id").alias("a"), F.col("component").alias("group_a"), F.col("packed").alias("packed_a"))
+    others = open_bands.select("value", F.col("id").alias("b"), F.col("component").alias("group_b"), "main", F.col("packed").alias("packed_b"))
+    different = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    left = outside.join(others, (outside["value"] == others["value"]) & different & _worth_confirming("packed_a", "packed_b", percent))
+    left = left.select("a", "b", "group_a", "group_b", estimated_similarity("packed_a", "packed_b").alias("similarity")).distinct()
+    merged = _merged(store.save(left), confirm, store).select(F.col("id").alias("part"), F.col("component").alias("whole"))
+
+    parts = members.join(components.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("part"))
+    grouped = parts.join(merged, "part", "left").groupBy("id").agg(F.min(F.coalesce("whole", "part")).alias("component"))
     counts = signed.groupBy("id").agg(F.max("n").alias("n_shingles"))
     return counts.join(grouped, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
