@@ -236,11 +236,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # Texts of one band that are in different components: the largest component of a band needs no comparison within.
     labelled = shared.join(components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     sizes = labelled.groupBy("value", "component").agg(F.count("id").alias("n")).groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("component").alias("parts")).where("parts > 1").drop("parts")
-    open_bands = store.save(labelled.join(sizes, "value").join(packed, "id"))
-    outside = open_bands.where("component != main").select("value", F.col("id").alias("a"), F.col("component").alias("group_a"), F.col("packed").alias("packed_a"))
-    others = open_bands.select("value", F.col("id").alias("b"), F.col("component").alias("group_b"), "main", F.col("packed").alias("packed_b"))
+    open_bands = store.save(labelled.join(sizes, "value").join(firsts.select("id", "packed", "bands"), "id"))
+    outside = open_bands.where("component != main").select("value", F.col("id").alias("a"), F.col("component").alias("group_a"), F.col("packed").alias("packed_a"), F.col("bands").alias("bands_a"))
+    others = open_bands.select("value", F.col("id").alias("b"), F.col("component").alias("group_b"), "main", F.col("packed").alias("packed_b"), F.col("bands").alias("bands_b"))
     different = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    left = outside.join(others, (outside["value"] == others["value"]) & different & _worth_confirming("packed_a", "packed_b", percent))
+    # Similar texts share many bands; only the least of these brings the pair.
+    once = F.array_min(F.array_intersect("bands_a", "bands_b")) == outside["value"]
+    left = outside.join(others, (outside["value"] == others["value"]) & different & _worth_confirming("packed_a", "packed_b", percent) & once)
     left = left.select("a", "b", "group_a", "group_b", estimated_similarity("packed_a", "packed_b").alias("similarity")).distinct()
     merged = _merged(store.save(left), confirm, store).select(F.col("id").alias("part"), F.col("component").alias("whole"))
 
