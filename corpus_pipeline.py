@@ -25,10 +25,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, on five-word shingles."""
-    groups = near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    kept = groups.where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group of near duplicates, on five-word shingles: the one with the smallest doc_id.
+
+    Texts alone decide which rows belong together, so rows that share a doc_id stay if their texts differ. In a group, rows without
+    a doc_id come last, and of rows with the same doc_id the first one stays.
+    """
+    # Written before it is used: a key that is computed again could fall to another row.
+    keyed = SharedTables(spark, "keyed-documents").save(docs.withColumn("row_key", F.monotonically_increasing_id()), compression="zstd")
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("id"), "text")).select(F.col("id").alias("row_key"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
