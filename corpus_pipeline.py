@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from microlake.llm.decontamination import find_contamination
 from microlake.llm.language_id import UNDETERMINED, identify_language, language_profiles
 from microlake.llm.near_duplicates import near_duplicate_groups
-from microlake.llm.packing import pack_documents, words_with_end
+from microlake.llm.packing import pack_texts
 from microlake.llm.substring_dedup import remove_repeats
 from microlake.llm.tables import SharedTables
 
@@ -51,8 +51,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into training sequences of 512 to 8,192 words."""
-    return pack_documents(docs.withColumn("id", F.col("doc_id")), words_with_end()).withColumnRenamed("id", "doc_id")
+    """Packs the documents into training sequences of 512 to 8,192 tokens."""
+    return pack_texts(docs.select(F.col("doc_id").alias("id"), "text")).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

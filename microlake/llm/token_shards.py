@@ -61,8 +61,8 @@ class WordEncoder:
         self.ids = np.concatenate(ids)
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(counts))])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and the offsets of each text's; null is an empty text."""
+    def _parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The known part at each cut, where each text's parts begin, and the texts that must be encoded whole."""
         data, bounds = words.text_bytes(texts)
         data = words.lower_table()[data]
         found = words.find_words(texts, words.SPACES)
@@ -79,20 +79,36 @@ class WordEncoder:
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
         part = np.fromiter((self.known[p] for p in distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
-        size = (self.start[part + 1] - self.start[part]).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(self.start[part] - ends[:-1], size) + np.arange(ends[-1])]
-        offsets = ends[np.searchsorted(cuts, bounds)]
         whole = np.zeros(len(texts), bool)
         for special in self.special:
             whole |= pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)
-        if whole.any():
+        return part, np.searchsorted(cuts, bounds), np.flatnonzero(whole)
+
+    def _whole(self, text: pa.Scalar) -> list[int]:
+        return self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the offsets of each text's; null is an empty text."""
+        part, first, whole = self._parts(texts)
+        size = (self.start[part + 1] - self.start[part]).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.start[part] - ends[:-1], size) + np.arange(ends[-1])]
+        offsets = ends[first]
+        if len(whole):
             own = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            for i in np.flatnonzero(whole):
-                own[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, ids.dtype)
+            for i in whole:
+                own[i] = np.array(self._whole(texts[int(i)]), ids.dtype)
             ids, offsets = np.concatenate(own), np.concatenate([[0], np.cumsum([len(x) for x in own])])
         return ids, offsets
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids `encode` gives each text."""
+        part, first, whole = self._parts(texts)
+        counts = np.diff(np.concatenate([[0], np.cumsum(self.start[part + 1] - self.start[part])])[first])
+        for i in whole:
+            counts[i] = len(self._whole(texts[int(i)]))
+        return counts
+
 
 _encoders: dict[str, WordEncoder] = {}
 

@@ -176,6 +176,21 @@ def test_packing_places_every_word_once(spark):
     assert sum(sizes.values()) / sum(c for _, c in sequences) > 0.9
 
 
+def test_packed_sequences_hold_their_tokens(spark, texts):
+    tokenizer = token_shards.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
+    unbroken = "".join(random.Random(3).choices("abcdefghij.,;", k=60000))
+    rows = [*texts, (100, unbroken), (100, unbroken), (None, unbroken), (None, "a.b <|endoftext|> c"), (2**60 + 1, "x")]
+    want, placed, sequences = Counter(), Counter(), {}
+    for i, text in rows:
+        if text is not None:
+            want[i] += len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+    for r in packing.pack_texts(frame(spark, rows, "id long, text string")).collect():
+        placed[r.id] += r["size"]
+        sequences.setdefault(r.sequence, []).append((r["size"], r.capacity))
+    assert placed == want and want[100] > 2 * 8192
+    assert all(sum(n for n, _ in parts) <= parts[0][1] for parts in sequences.values())
+
+
 def test_languages_on_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language_id.document_languages(spark, mid_dir).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
