@@ -19,9 +19,17 @@ from microlake.llm.tables import SharedTables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language that the labelled documents teach; those without text or letters go."""
-    found = identify_language(docs, language_profiles(docs.select("text", "lang")))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Keeps documents in a language that the labelled documents teach; those without text or letters go.
+
+    A text farther from every language than any labelled document is from its nearest one counts as another language. Without
+    labelled documents there is nothing to compare with, and all texts with letters stay.
+    """
+    profiles = language_profiles(docs.select("text", "lang"))
+    if not profiles:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    determined = identify_language(docs, profiles, distance_col="distance").where(F.col("lang_pred") != UNDETERMINED)
+    farthest = determined.where("lang is not null").agg(F.max("distance")).first()[0]
+    return determined.where(F.col("distance") <= F.lit(1.0 if farthest is None else farthest)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

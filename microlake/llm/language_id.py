@@ -125,13 +125,14 @@ def _distances(texts: pa.Array, profiles: dict[str, np.ndarray], size: int, leng
     return out
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE_SIZE, lengths: tuple[int, ...] = LENGTHS, distance_col: str | None = None) -> DataFrame:
     """Adds lang_pred and score to documents that have a text column.
 
     lang_pred is the language of the nearest profile, ties to the name that sorts first, and `und` for a null text, a text
     without a letter, or where there is no profile at all. score is the share of the distance that the runner-up has more
     than the winner, from 0 (undecided) to 1; with a single profile it is 1 less the distance. Columns named lang_pred or
-    score are replaced; rows are never dropped. Whole texts count, however long.
+    score are replaced; rows are never dropped. Whole texts count, however long. With distance_col, a column of that name gets the
+    distance to the nearest profile, from 0 to 1, which is 1 where lang_pred is `und`.
     """
     names = sorted(profiles)
     ordered = {name: profiles[name] for name in names}
@@ -143,6 +144,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
                 text = rows["text"].fill_null("")
                 known = pc.match_substring_regex(text, r"\p{L}").to_numpy(zero_copy_only=False)
                 lang, score = np.full(len(text), UNDETERMINED, object), np.zeros(len(text))
+                least = np.ones(len(text))
                 if names:
                     distance = _distances(text, ordered, size, lengths)
                     best = distance.argmin(1)
@@ -151,10 +153,12 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: in
                     next_best = distance.min(1) if len(names) > 1 else np.ones(len(text))
                     lang = np.where(known, np.array(names, object)[best], UNDETERMINED)
                     score = np.where(known, np.clip((next_best - least) / np.maximum(next_best, 1e-9), 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(lang, pa.string()), pa.array(score)], [*rows.schema.names, "lang_pred", "score"])
+                added = [pa.array(lang, pa.string()), pa.array(score), pa.array(np.where(known, least, 1.0))]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *added[: len(names_added)]], [*rows.schema.names, *names_added])
 
-    docs = docs.drop("lang_pred", "score")
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    names_added = ["lang_pred", "score", *([distance_col] if distance_col else [])]
+    docs = docs.drop(*names_added)
+    schema = docs.select("*", *[F.lit("" if name == "lang_pred" else 0.0).alias(name) for name in names_added]).schema
     return docs.mapInArrow(predict, schema)
 
 

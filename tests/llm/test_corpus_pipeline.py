@@ -5,6 +5,8 @@ All texts are invented for these tests.
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -27,3 +29,17 @@ def test_one_row_of_each_group_survives_both_deduplications(spark):
     assert order((r.doc_id, r.text) for r in kept.collect()) == order(want)
     left = corpus_pipeline.without_repeats(spark, kept, "")
     assert order((r.doc_id, r.text) for r in left.collect()) == order(want[:-1])
+
+
+def test_texts_in_an_unlearned_language_go(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("length(text) > 100").select("doc_id", "text", "lang")
+    unlabelled = (F.col("lang") == "fr") | (F.col("doc_id") % 5 == 0)
+    some = docs.withColumn("true_lang", F.col("lang")).withColumn("lang", F.when(~unlabelled, F.col("lang")))
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, some, "").collect()}
+    assert kept == {r.doc_id for r in docs.where("lang != 'fr'").collect()}
+
+
+def test_without_labels_all_texts_with_letters_stay(spark):
+    rows = [(1, "some words"), (2, "12 --"), (3, None), (4, "漢字")]
+    docs = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
