@@ -28,8 +28,9 @@ BAND_ROWS = 5
 #: Low bits kept of each minimum, and lanes of that many bits in an integer.
 BITS = 2
 LANES = 32
-#: How far the estimate may lie under the threshold before a pair is given up: 4.5 standard errors at the default sizes.
-MARGIN = 0.155
+#: How far the estimate may lie under the threshold before a pair is given up: 6.5 standard errors at the default sizes. A pair at
+#: the default threshold is given up wrongly with a chance of about 1 in 800 million, far less than its bands miss it.
+MARGIN = 0.22
 
 #: Bits of the parity bitmap.
 PARITY = 1024

@@ -4,6 +4,7 @@ All texts are invented for these tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -95,6 +96,14 @@ def test_near_duplicate_groups_match_brute_force(spark, texts):
     assert near_duplicates.near_duplicate_groups(frame(spark, [], "id long, text string")).count() == 0
 
 
+def test_estimate_refuses_fewer_links_than_the_bands_miss():
+    lanes, chance = near_duplicates.BANDS * near_duplicates.BAND_ROWS, 2.0**-near_duplicates.BITS
+    differ = 0.2 * (1 - chance)
+    most = math.floor((0.2 + near_duplicates.MARGIN) * (1 - chance) * lanes + 1e-9)
+    refused = sum(math.comb(lanes, k) * differ**k * (1 - differ) ** (lanes - k) for k in range(most + 1, lanes + 1))
+    assert refused < (1 - 0.8**near_duplicates.BAND_ROWS) ** near_duplicates.BANDS
+
+
 def test_contamination_matches_brute_force(spark, texts):
     source = plain_words(texts[54][1])
     items = [(1, " ".join(texts[30][1].split()[22:45])), (2, "ONE"), (3, None), (10, "!!"), (11, " ".join(source[50:70])), (12, " ".join(source[50:70]))]
