@@ -6,13 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microlake.plans import blocks, calibration, cities, census, exam, items, landing, loads, ml, reports, star
+from microlake.plans import archives, blocks, calibration, cities, census, dictionary, exam, gold_reports, item_models, items, landing, loads, ml, reports, star
 from microlake.streaming import exam_counts, exam_upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     # Silver and gold builds
+    "lake_footprint": star.lake_footprint,
+    "lake_rebuild_from_archives": archives.lake_rebuild_from_archives,
     "exam_silver_build": star.exam_silver_build,
     "census_silver_build": census.census_silver_build,
     "items_silver_build": items.items_silver_build,
@@ -31,6 +33,7 @@ JOBS: dict[str, Job] = {
     "score_answer_sheets": exam.score_answer_sheets,
     "one_hot_encode": exam.one_hot_encode,
     # Reports
+    "gold_questionnaire_reports": gold_reports.gold_questionnaire_reports,
     "report_phones": reports.report_phones,
     "report_computers": reports.report_computers,
     "report_internet": reports.report_internet,
@@ -53,6 +56,8 @@ JOBS: dict[str, Job] = {
     "city_rank_within_state": cities.city_rank_within_state,
     "city_trend_yoy": cities.city_trend_yoy,
     # Items
+    "item_bias_by_sex": item_models.item_bias_by_sex,
+    "item_parameter_calibration_fixed": item_models.item_parameter_calibration_fixed,
     "item_correct_rates": items.item_correct_rates,
     "answer_key_check": items.answer_key_check,
     "items_abandoned_summary": items.items_abandoned_summary,
@@ -68,9 +73,12 @@ JOBS: dict[str, Job] = {
     "school_latest_snapshot": census.school_latest_snapshot,
     "school_history_scd": census.school_history_scd,
     # Conformed key
+    "score_infrastructure_correlation": gold_reports.score_infrastructure_correlation,
     "city_year_key_exam": star.city_year_key_exam,
     "exam_census_city_join": star.exam_census_city_join,
     # Landing and monitoring
+    "unmapped_codes": dictionary.unmapped_codes,
+    "edition_drift": dictionary.edition_drift,
     "land_to_bronze": landing.land_to_bronze,
     "discover_edition_files": landing.discover_edition_files,
     "bronze_footprint": landing.bronze_footprint,
@@ -79,10 +87,12 @@ JOBS: dict[str, Job] = {
     "duplicate_registration_audit": exam.duplicate_registration_audit,
     "exam_row_validation": exam.exam_row_validation,
     # Loads
+    "exam_archives_load": archives.exam_archives_load,
     "exam_registration_upsert": loads.exam_registration_upsert,
     "exam_stream_year_counts": exam_counts.exam_stream_year_counts,
     "exam_stream_upsert": exam_upsert.exam_stream_upsert,
     # Regression
+    "forest_scaling_run": ml.forest_scaling_run,
     "ml_features": ml.ml_features,
     "replicate_rows": ml.replicate_rows,
     "essay_forest_cv": ml.essay_forest_cv,

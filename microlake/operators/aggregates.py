@@ -19,7 +19,8 @@ def distinct_dimension(df: DataFrame, key: str, struct_col: str) -> DataFrame:
     return df.select(key, f"{struct_col}.*").distinct()
 
 
-def _composite(parts: Sequence[Column]) -> Column:
+def composite(parts: Sequence[Column]) -> Column:
+    """The mean of several columns; NULL if one of them is."""
     return reduce(lambda a, b: a + b, parts) / F.lit(float(len(parts)))
 
 
@@ -31,18 +32,18 @@ def median_composite(df: DataFrame, keys: Sequence[Column | str], measures: Sequ
     grows with the number of distinct values (bounded for scores), not with the rows.
     """
     meds = [F.percentile(F.col(m), F.lit(0.5)) for m in measures]
-    return df.groupBy(*keys).agg(_composite(meds).alias(alias))
+    return df.groupBy(*keys).agg(composite(meds).alias(alias))
 
 
 def approx_median_composite(df: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], accuracy: int = 10_000, alias: str = "nota") -> DataFrame:
     """Like :func:`median_composite` with ``percentile_approx`` (rank error about 1/accuracy)."""
     meds = [F.percentile_approx(F.col(m), 0.5, accuracy) for m in measures]
-    return df.groupBy(*keys).agg(_composite(meds).alias(alias))
+    return df.groupBy(*keys).agg(composite(meds).alias(alias))
 
 
 def mean_composite(df: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], alias: str = "nota") -> DataFrame:
     """Mean of the per-measure means per group, with the same NULL rules."""
-    return df.groupBy(*keys).agg(_composite([F.avg(F.col(m)) for m in measures]).alias(alias))
+    return df.groupBy(*keys).agg(composite([F.avg(F.col(m)) for m in measures]).alias(alias))
 
 
 def map_by_group(df: DataFrame, keys: Sequence[str], map_key: str, map_value: str, alias: str) -> DataFrame:

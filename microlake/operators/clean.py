@@ -7,8 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from microlake.operators.lookups import collect_bounded, literal_map
-
 PrefixRule = tuple[str, Callable[[Column], Column]]
 
 
@@ -37,28 +35,16 @@ def filtered_max_caps(df: DataFrame, columns: Sequence[str], sentinel, by: Seque
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def sentinel_to_max(
-    df: DataFrame, columns: Sequence[str], sentinel, by: str | None = None, max_groups: int = 10_000
-) -> DataFrame:
-    """Replace ``sentinel`` by one more than the largest other value of its column.
+def sentinel_to_max(df: DataFrame, columns: Sequence[str], sentinel, by: str) -> DataFrame:
+    """Replace ``sentinel`` by one more than the largest other value of its column in the same group (e.g. census year).
 
-    With ``by`` the cap is taken per group (e.g. per census year); a group whose column holds
-    no other value gets NULL. A cap is kept whatever its value, 0 included. NULL stays NULL and
-    other values are unchanged. The caps are computed in one aggregate pass and
-    shipped to the tasks as literal maps; their number is bounded by the number of groups,
-    which is checked.
+    A group whose column holds no other value gets NULL. A cap is kept whatever its value, 0 included. NULL stays NULL,
+    rows without a group have no cap, and other values are unchanged. The caps are one row per group, joined back to the rows.
     """
-    caps = filtered_max_caps(df, columns, sentinel, [by] if by else [])
-    rows = collect_bounded(caps, max_groups)
-    repl = {}
-    for c in columns:
-        if by:
-            cap = F.element_at(literal_map([(r[by], r[c]) for r in rows if r[c] is not None], "int"), F.col(by))
-        else:
-            value = rows[0][c] if rows else None
-            cap = F.lit(value).cast("int")
-        repl[c] = F.when(F.col(c) == F.lit(sentinel), cap).otherwise(F.col(c))
-    return df.withColumns(repl)
+    caps = filtered_max_caps(df, columns, sentinel, [by]).withColumnsRenamed({c: f"__cap_{c}" for c in columns})
+    joined = df.join(F.broadcast(caps), by, "left")
+    repaired = {c: F.when(F.col(c) == F.lit(sentinel), F.col(f"__cap_{c}")).otherwise(F.col(c)).alias(c) for c in columns}
+    return joined.select(*[repaired.get(c, F.col(f"`{c}`")) for c in df.columns])
 
 
 def fill_nulls(df: DataFrame, value=0, columns: Sequence[str] | None = None) -> DataFrame:

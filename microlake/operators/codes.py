@@ -25,34 +25,6 @@ def apply_codebook(df: DataFrame, codebooks: Mapping[str, Mapping[str, str]]) ->
     return df.select(*cols)
 
 
-def apply_codebook_by_group(
-    df: DataFrame,
-    codebooks: Mapping[str, Mapping[str, str]],
-    group_col: str,
-    overrides: Mapping[str, Mapping[str, Mapping[str, str]]],
-) -> DataFrame:
-    """Like :func:`apply_codebook`, with other codebooks for some values of ``group_col``.
-
-    ``overrides`` maps a group value (e.g. an edition year) to ``{column: codes}``; rows of that
-    group decode those columns with the override, every other row with the default book.
-    Still one projection: each column is one ``CASE`` over the groups that override it.
-    """
-    cols = []
-    for name in df.columns:
-        src = F.col(f"`{name}`")
-        if name not in codebooks and not any(name in o for o in overrides.values()):
-            cols.append(src)
-            continue
-        default = decode_codes(src, codebooks[name]) if name in codebooks else src
-        expr = None
-        for group, books in overrides.items():
-            if name in books:
-                cond = F.col(group_col) == F.lit(group)
-                expr = F.when(cond, decode_codes(src, books[name])) if expr is None else expr.when(cond, decode_codes(src, books[name]))
-        cols.append((default if expr is None else expr.otherwise(default)).alias(name))
-    return df.select(*cols)
-
-
 def one_hot(df: DataFrame, column: str, max_categories: int = 256) -> DataFrame:
     """Append one 0/1 column ``<column>_<i>`` per distinct value and keep the source column.
 

@@ -22,13 +22,15 @@ from microlake.operators.shape import flatten_structs, nest_columns, rebalance,
 from microlake.operators.windows import dense_renumber, keep_first
 from microlake.plans import layouts as L
 from microlake.plans.census import census, city_year_totals, typed_census
-from microlake.plans.exam import exam_rows, file_year
+from microlake.plans.dictionary import codebooks
+from microlake.plans.exam import EXAM_TABLES, exam_rows, file_year
 from microlake.plans.items import read_items_silver, silver_items
 from microlake.plans.landing import csv_candidates
 from microlake.plans.ml import FEATURES, LABEL, ml_features
 from microlake.session import read_table, run_folder
 from microlake.sources.lake import lake_path, overwrite_table, partition_schema, read_partitioned, read_table as lake_read_table, replace_partitions, write_table
 from microlake.sources.landing import route_files
+from microlake.sources.text import align_layouts
 
 NAMESPACE = "microdados"
 ITEM_SCHEMA = T.StructType(
@@ -85,8 +87,9 @@ def decode_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_codebook_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 44 coded exam columns decoded in one projection, other columns unchanged."""
-    return apply_codebook(exam_rows(spark, data_dir), L.EXAM_CODEBOOKS)
+    """All 44 coded exam columns decoded in one projection with the labels of each layout, other columns unchanged."""
+    columns = [*L.EXAM_COLUMNS, "SOURCE_FILE"]
+    return union_by_name(*[apply_codebook(align_layouts([read_table(spark, data_dir, t)], columns), codebooks(spark, data_dir, t)) for t in EXAM_TABLES])
 
 
 def cast_by_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import nest_columns
 from microlake.operators.windows import change_versions
 from microlake.plans import layouts as L
+from microlake.plans.dictionary import Codebooks, codebooks
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import overwrite_table, partition_schema, read_partitioned, replace_partitions
+from microlake.sources.lake import overwrite_table, store_by
 
 YEAR = L.CENSUS_YEAR
 PREFIX_RULES = (("QT_", digits_to_int), ("DT_", parse_compact_date))
@@ -227,61 +228,40 @@ def school_history_batch(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Silver and gold
 
-def silver_census(df: DataFrame) -> DataFrame:
-    """Fold names, type by prefix, repair sentinels, drop placeholder tax ids, decode every
-    coded column and nest the columns in groups; the year becomes ``ANO_CENSO``. Any subset of the
-    census columns will do."""
-    groups = L.census_groups(df.columns)
+def clean_census(df: DataFrame) -> DataFrame:
+    """Fold names, type by prefix, repair sentinels and drop placeholder tax ids. Any subset of the census columns will do."""
     folded = df.withColumns({c: fold_accents(c) for c in L.CENSUS_FOLDED if c in df.columns})
-    typed = typed_census(folded)
-    repaired = repair_sentinels(typed)
-    cleaned = sentinel_to_null(repaired, [c for c in L.TAX_ID_COLUMNS if c in df.columns], L.TAX_ID_PLACEHOLDER)
-    decoded = apply_codebook(cleaned, L.census_codebooks(df.columns))
-    nested = nest_columns(decoded, [YEAR], groups)
-    return nested.withColumnRenamed(YEAR, "ANO_CENSO")
+    return sentinel_to_null(repair_sentinels(typed_census(folded)), [c for c in L.TAX_ID_COLUMNS if c in df.columns], L.TAX_ID_PLACEHOLDER)
 
 
-def load_census_silver(df: DataFrame, table_path: str, years) -> None:
-    """Load census years into the year-partitioned silver table; each listed year is replaced
-    whole, all of them in one write pass."""
-    years = list(years)
-    silver = silver_census(df)
-    replace_partitions(silver.where(F.col("ANO_CENSO").isin(years)), table_path, "ANO_CENSO", years)
+def silver_census(df: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Clean the census, decode every coded column and nest the columns in groups; the year becomes ``ANO_CENSO``."""
+    nested = nest_columns(apply_codebook(clean_census(df), codebooks), [YEAR], L.census_groups(df.columns))
+    return nested.withColumnRenamed(YEAR, "ANO_CENSO")
 
 
 def census_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the nested, decoded silver census by year and read it back."""
-    df = census(spark, data_dir)
-    path = f"{run_folder(spark, 'census-silver')}/censo-escolar"
-    years = sorted(r[0] for r in collect_bounded(df.select(YEAR).distinct(), 10_000))
-    load_census_silver(df, path, years)
-    return read_partitioned(spark, path, partition_schema(silver_census(df), "ANO_CENSO"))
+    silver = silver_census(census(spark, data_dir), codebooks(spark, data_dir, "school_census"))
+    return store_by(silver, f"{run_folder(spark, 'census-silver')}/censo-escolar", "ANO_CENSO")
 
 
-def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key: bool = False) -> DataFrame:
+def city_year_sums(schools: DataFrame, yes: str, meals: str, salt: str = L.KEY_SALT, keep_natural_key: bool = False, rows_col: str | None = None) -> DataFrame:
     """Per city and year: schools by shift and with meals, internet, equipment and infrastructure
-    totals, keyed by the conformed city-year hash.
+    totals, keyed by the conformed city-year hash. ``yes`` and ``meals`` are the flags' values that count.
 
     Measures are built per school in one projection and summed per (year, city, state) across
     one shuffle; the key is then hashed once per city-year, and natural keys whose concatenation
     coincides (and so share a hash) are merged, giving one row per key. With
-    ``keep_natural_key`` the rows stay per natural key.
+    ``keep_natural_key`` the rows stay per natural key; ``rows_col`` names a column that counts the census rows behind each.
     """
-    internet = [f"uso_internet.{c}" for c in L.INTERNET_USE_FLAGS]
-    equipment = [f"equipamentos.{c}" for c in L.EQUIPMENT_COUNTS]
-    infra = [f"infraestrutura.{c}" for c in L.INFRASTRUCTURE_FLAGS]
-    per_school = silver.select(
-        F.col("ANO_CENSO"), F.col("escola.NO_MUNICIPIO").alias("NO_MUNICIPIO"), F.col("escola.SG_UF").alias("SG_UF"),
-        *[count_equal([f"turnos.{c}"], "Sim").alias("QT_" + c[3:]) for c in L.SHIFT_FLAGS],
-        count_equal([f"alimentacao.{L.MEALS_FLAG}"], "Oferece").alias("QT_ALIMENTACAO"),
-        count_equal(internet, "Sim").alias("QT_INTERNET"),
-        sum_nullsafe(equipment).alias("QT_EQUIPAMENTOS"),
-        count_equal(infra, "Sim").alias("QT_INFRAESTRUTURA"),
-    )
-    measures = ["QT_" + c[3:] for c in L.SHIFT_FLAGS] + ["QT_ALIMENTACAO", "QT_INTERNET", "QT_EQUIPAMENTOS", "QT_INFRAESTRUTURA"]
     natural = ["ANO_CENSO", "NO_MUNICIPIO", "SG_UF"]
-    # Sum per natural key first and hash once per city-year. Natural keys whose concatenation
-    # coincides share a hash, so the (small) per-key sums are merged by hash once more.
+    per_school = schools.select(
+        *natural, *[count_equal([c], yes).alias("QT_" + c[3:]) for c in L.SHIFT_FLAGS], count_equal([L.MEALS_FLAG], meals).alias("QT_ALIMENTACAO"),
+        count_equal(L.INTERNET_USE_FLAGS, yes).alias("QT_INTERNET"), sum_nullsafe(L.EQUIPMENT_COUNTS).alias("QT_EQUIPAMENTOS"),
+        count_equal(L.INFRASTRUCTURE_FLAGS, yes).alias("QT_INFRAESTRUTURA"), *([F.lit(1).alias(rows_col)] if rows_col else []),
+    )
+    measures = per_school.columns[len(natural) :]
     sums = per_school.groupBy(*natural).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
     keyed = sums.select(surrogate_key([F.col(c) for c in natural], salt).alias("ID_CIDADE_ANO"), *natural, *measures)
     if keep_natural_key:
@@ -289,10 +269,16 @@ def gold_city_year(silver: DataFrame, salt: str = L.KEY_SALT, keep_natural_key:
     return keyed.groupBy("ID_CIDADE_ANO").agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
 
 
+def gold_city_year(silver: DataFrame, **options) -> DataFrame:
+    """:func:`city_year_sums` of the silver census."""
+    groups = [f"{g}.*" for g in ("turnos", "alimentacao", "uso_internet", "equipamentos", "infraestrutura")]
+    return city_year_sums(silver.select("ANO_CENSO", "escola.NO_MUNICIPIO", "escola.SG_UF", *groups), L.CENSUS_YES, L.CENSUS_MEALS, **options)
+
+
 def city_year_totals(df: DataFrame, **options) -> DataFrame:
-    """The city-year table straight from census rows, cleaning only the columns it needs."""
+    """:func:`city_year_sums` straight from census rows, cleaning only the columns it needs."""
     needed = [YEAR, "NO_MUNICIPIO", "SG_UF", *L.SHIFT_FLAGS, L.MEALS_FLAG, *L.INTERNET_USE_FLAGS, *L.EQUIPMENT_COUNTS, *L.INFRASTRUCTURE_FLAGS]
-    return gold_city_year(silver_census(df.select(*needed)), **options)
+    return city_year_sums(clean_census(df.select(*needed)).withColumnRenamed(YEAR, "ANO_CENSO"), "1", "1", **options)
 
 
 def census_city_year_build(spark: SparkSession, data_dir: str) -> DataFrame:

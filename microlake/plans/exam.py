@@ -108,7 +108,7 @@ def decode_household_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household-asset answers of every exam row decoded to their labels."""
     qs = [f"Q{i:03d}" for i in range(7, 26)]
     df = exam_rows(spark, data_dir, ["NU_INSCRICAO", "NU_ANO"] + qs)
-    return df.select("NU_INSCRICAO", "NU_ANO", *[decode_codes(q, L.EXAM_CODEBOOKS[q]).alias(q) for q in qs])
+    return df.select("NU_INSCRICAO", "NU_ANO", *[decode_codes(q, L.HOUSEHOLD_ASSETS[q]).alias(q) for q in qs])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -306,15 +306,15 @@ def exam_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Booklets
 
-def subject_sheets(df: DataFrame, with_scores: bool = True) -> DataFrame:
-    """Unpivot per subject: ``NU_INSCRICAO, NU_ANO, area, presenca, CO_PROVA, nota, respostas, gabarito``."""
+def subject_sheets(df: DataFrame, with_scores: bool = True, keep: Sequence[str] = ("NU_INSCRICAO", "NU_ANO")) -> DataFrame:
+    """Unpivot per subject: the columns to keep, then ``area, presenca, CO_PROVA, nota, respostas, gabarito``."""
     parts = ", ".join(
         f"'{s}', TP_PRESENCA_{s}, CO_PROVA_{s}, " + (f"NU_NOTA_{s}, " if with_scores else "CAST(NULL AS DOUBLE), ")
         + f"TX_RESPOSTAS_{s}, TX_GABARITO_{s}"
         for s in L.SUBJECTS
     )
     stack = F.expr(f"stack({len(L.SUBJECTS)}, {parts}) as (area, presenca, CO_PROVA, nota, respostas, gabarito)")
-    return df.select("NU_INSCRICAO", "NU_ANO", stack)
+    return df.select(*keep, stack)
 
 
 def sheet_columns(with_scores: bool = True) -> list[str]:

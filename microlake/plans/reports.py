@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from microlake.functions.codes import decode_codes
 from microlake.operators.aggregates import approx_median_composite, mean_composite, median_composite
 from microlake.plans import layouts as L
+from microlake.plans.dictionary import codebooks
 from microlake.plans.exam import eligible, exam_rows
 
 INCOME_BANDS = {
@@ -105,9 +106,12 @@ def report_template(
 ) -> DataFrame:
     """Generic report by edition, an optional extra dimension and one question, each decoded to
     its label and named as in the gold questionnaire; NULL and unknown codes form their own
-    group. ``metric`` is ``median``, ``median_approx`` or ``mean``. Preset: computers by internet."""
+    group. ``metric`` is ``median``, ``median_approx`` or ``mean``. Preset: computers by internet.
+
+    Labels other than those of household assets are the data dictionary's for the layout from 2017 on."""
     cols = [c for c in (dimension, question) if c is not None]
-    groups = [(c, L.QUESTION_NAMES.get(c, c).lower(), L.EXAM_CODEBOOKS[c]) for c in cols]
+    books = L.HOUSEHOLD_ASSETS if set(cols) <= set(L.HOUSEHOLD_ASSETS) else codebooks(spark, data_dir, "exam_entries") | L.HOUSEHOLD_ASSETS
+    groups = [(c, L.QUESTION_NAMES.get(c, c).lower(), books[c]) for c in cols]
     return score_report(eligible_candidates(spark, data_dir, cols), "ano_prova", groups, metric, drop_unmatched=False)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +57,13 @@ def write_table(
 
 
 def _table_schema(spark: SparkSession, path: str, table_format: str) -> T.StructType | None:
+    """Schema of a stored table, None where nothing has been written yet; any other failure to read is raised."""
     try:
         return spark.read.format(table_format).load(path).schema
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def partition_schema(df: DataFrame, column: str) -> T.StructType:
@@ -131,3 +135,15 @@ def overwrite_table(df: DataFrame, path: str, table_format: str = "parquet", par
     """Full rebuild in which the schema may change (static overwrite)."""
     opts = {"overwriteSchema": "true"} if table_format == "delta" else None
     write_table(df, path, "overwrite", table_format, partition_by, opts)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a whole table and read it back."""
+    overwrite_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_by(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a whole table partitioned by ``column`` (e.g. a year) and read it back, the column as a string."""
+    overwrite_table(df, path, partition_by=column)
+    return read_partitioned(df.sparkSession, path, partition_schema(df, column))

@@ -141,26 +141,3 @@ def test_report_template_without_dimension(spark, small_dir):
     df = report_template(spark, small_dir, dimension=None, question="Q022", metric="mean")
     assert df.columns == ["ano_prova", "possui_celular", "nota"]
     assert df.count() > 0
-
-
-def test_codebook_overrides_per_group(spark):
-    from microlake.operators.codes import apply_codebook_by_group
-
-    df = spark.createDataFrame([("2018", "1", "x"), ("2020", "1", "y"), ("2020", "9", "z")], "ano string, c string, other string")
-    out = apply_codebook_by_group(df, {"c": {"1": "2017"}}, "ano", {"2020": {"c": {"1": "2019"}}})
-    assert out.columns == ["ano", "c", "other"]
-    assert [tuple(r) for r in out.collect()] == [("2018", "2017", "x"), ("2020", "2019", "y"), ("2020", None, "z")]
-
-
-def test_silver_exam_overrides_keep_shape(spark, small_dir):
-    from microlake.plans import layouts as L
-    from microlake.plans.exam import exam_rows
-    from microlake.plans.star import silver_exam
-
-    raw = exam_rows(spark, small_dir)
-    plain = silver_exam(raw)
-    years = {"2019": {"TP_ST_CONCLUSAO": {**L.SCHOOL_STATUS, "2": "Estou cursando e concluirei o Ensino Médio em 2019"}}}
-    over = silver_exam(raw, years)
-    assert over.schema == plain.schema
-    got = over.where("ANO_PROVA = '2019' AND PARTICIPANTE.TP_ST_CONCLUSAO LIKE '%2019'").count()
-    assert got == raw.where("NU_ANO = '2019' AND TP_ST_CONCLUSAO = '2'").count()

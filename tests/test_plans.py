@@ -1,7 +1,7 @@
 """Physical-plan checks: native expressions only, filters at the scan, pruned columns."""
 
 from microlake.plans import census, reports, star
-from microlake.plans.exam import exam_rows
+from microlake.plans.dictionary import codebooks
 
 
 def plan(df) -> str:
@@ -10,12 +10,12 @@ def plan(df) -> str:
 
 
 def test_silver_exam_has_no_python(spark, small_dir):
-    text = plan(star.silver_exam(exam_rows(spark, small_dir)))
+    text = plan(star.silver_exam_rows(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_silver_census_has_no_python(spark, small_dir):
-    text = plan(census.silver_census(census.census(spark, small_dir)))
+    text = plan(census.silver_census(census.census(spark, small_dir), codebooks(spark, small_dir, "school_census")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
@@ -56,7 +56,7 @@ def test_no_cross_joins_or_row_udfs(spark, small_dir):
 def test_city_year_totals_ignore_column_order(spark, small_dir):
     df = census.census(spark, small_dir)
     shuffled = df.select(*sorted(df.columns, reverse=True))
-    whole = census.gold_city_year(census.silver_census(shuffled))
+    whole = census.gold_city_year(census.silver_census(shuffled, codebooks(spark, small_dir, "school_census")))
     assert sorted(map(str, census.city_year_totals(shuffled).collect())) == sorted(map(str, whole.collect()))
 
 
