@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microlake.llm import words
@@ -51,11 +51,22 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & FEATURES - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << 18)
 
 
-def fit_grades(rated: DataFrame, sample_rows: int = SAMPLE_ROWS, steps: int = 150, penalty: float = 2e-4) -> GradeModel:
-    """Fits the model to rated texts: columns text and grade (0, 1, 2, ...; null rows teach nothing).
+def rated_sample(docs: DataFrame, grades: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """text and grade of at most `rows` rated texts: those whose text hashes lowest, each once for each grade that it has.
 
-    At most `sample_rows` texts are used, those whose text hashes lowest, so copies of one text come together or not at all. With
-    no rated text, or a single grade, every text later gets equal chances or that grade's.
+    docs has id and text, grades has id and grade; rows with a null teach nothing. Only ids and hashes are joined and sorted. The
+    chosen texts are then picked out where they lie, so no other text leaves its partition.
+    """
+    hashed = docs.select("id", "text", F.xxhash64("text").alias("key")).where("text is not null")
+    keys = hashed.select("id", "key").join(grades.select("id", F.col("grade").cast("int")).dropna(), "id").groupBy("key", "grade").agg(F.min("id").alias("id"))
+    chosen = keys.orderBy("key", "grade").limit(rows)
+    return hashed.join(F.broadcast(chosen), ["id", "key"]).groupBy("key", "grade").agg(F.first("text").alias("text")).select("text", "grade")
+
+
+def fit_grades(sample: DataFrame, steps: int = 150, penalty: float = 2e-4) -> GradeModel:
+    """Fits the model to a bounded sample of rated texts: columns text and grade (0, 1, 2, ...).
+
+    With no rated text, or a single grade, every text later gets equal chances or that grade's.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +75,7 @@ def fit_grades(rated: DataFrame, sample_rows: int = SAMPLE_ROWS, steps: int = 15
                 keys, offsets = text_features(batch["text"][first:last])
                 yield pa.RecordBatch.from_arrays([batch["grade"][first:last], pa.array([keys[a:b].astype(np.int32).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())], ["grade", "features"])
 
-    usable = rated.select("text", F.col("grade").cast("int")).dropna()
-    chosen = usable.orderBy(F.xxhash64("text"), "text", "grade").limit(sample_rows)
-    rows = chosen.repartition(max(1, sample_rows // 250)).mapInArrow(features, "grade int, features binary").collect()
+    rows = sample.select("text", F.col("grade").cast("int")).dropna().mapInArrow(features, "grade int, features binary").collect()
     grade = np.array([r.grade for r in rows], np.int64)
     top = int(grade.max(initial=1))
     if not rows:
@@ -114,14 +123,14 @@ def grade_texts(docs: DataFrame, model: GradeModel) -> DataFrame:
     return docs.mapInArrow(grade, schema)
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and grade of labelled documents: 0 if toxic, 1 if of low quality, 2 if neither."""
-    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("toxic") == 0) & (F.col("quality") == 1), 2)
-    return docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id").select("doc_id", "text", "grade")
+def label_grade() -> Column:
+    """Grade of a labelled document: 0 if toxic, 1 if of low quality, 2 if neither."""
+    return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("toxic") == 0) & (F.col("quality") == 1), 2)
 
 
 def document_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The expected grade of every document, the chance that it is clean and good, and whether it is kept for that."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_grades(rated_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    grades = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("id"), label_grade().alias("grade"))
+    model = fit_grades(rated_sample(docs.withColumnRenamed("doc_id", "id"), grades))
     return grade_texts(docs, model).select("doc_id", "expected_grade", "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,11 +213,36 @@ def test_languages_on_held_out_documents(spark, mid_dir):
 def test_grades_on_held_out_documents(spark, data_root):
     # The largest table: the smaller ones hold too few rated texts to learn from half of them.
     folder = os.path.join(data_root, "sf0.1")
-    rated = quality.rated_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
+    grades = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("id"), quality.label_grade().alias("grade"))
     half = F.crc32(F.col("text").cast("binary")) % 2 == 0
-    graded = quality.grade_texts(rated.where(~half), quality.fit_grades(rated.where(half))).toPandas()
+    model = quality.fit_grades(quality.rated_sample(docs.where(half), grades))
+    graded = quality.grade_texts(docs.where(~half).join(grades, "id"), model).toPandas()
     assert ((graded["grade"] == 2) == (graded["tail_probability"] >= 0.5)).mean() > 0.9
-    assert quality.grade_texts(frame(spark, [(0, None), (1, "")]), quality.fit_grades(rated.limit(0))).count() == 2
+    untaught = quality.fit_grades(quality.rated_sample(docs, grades.limit(0)))
+    assert quality.grade_texts(frame(spark, [(0, None), (1, "")]), untaught).count() == 2
+
+
+def test_rated_sample_takes_each_text_once(spark):
+    docs = frame(spark, [(i, f"text {i % 30}") for i in range(90)] + [(7, "text 7"), (200, None), (None, "no id")], "id long, text string")
+    grades = frame(spark, [(i, int(i >= 60)) for i in range(90)] + [(200, 1), (300, 1), (5, None), (None, 0)], "id long, grade int")
+    every = [(r.text, r.grade) for r in quality.rated_sample(docs, grades).collect()]
+    assert sorted(every) == sorted((f"text {i}", g) for i in range(30) for g in (0, 1))
+    assert len(quality.rated_sample(docs, grades, 10).collect()) == 10 and quality.rated_sample(docs.limit(0), grades).count() == 0
+
+
+def test_grades_follow_the_cumulative_model(spark):
+    """Chances worked out one text at a time from the same weights."""
+    rng = np.random.default_rng(8)
+    model = quality.GradeModel(rng.normal(0, 0.2, quality.FEATURES), np.array([-0.5, 0.25, 1.5]))
+    rows = [(0, "Some words, some more."), (1, ""), (2, None), (3, "é 漢字 x " * 50)]
+    got = {r.doc_id: (r.expected_grade, r.tail_probability) for r in quality.grade_texts(frame(spark, rows), model).collect()}
+    for i, text in rows:
+        features, _ = quality.text_features(pa.array([text], pa.string()))
+        score = sum(model.weights[k] for k in features)
+        at_most = [1 / (1 + math.exp(-(t - score))) for t in model.thresholds]
+        chances = [b - a for a, b in zip([0.0, *at_most], [*at_most, 1.0])]
+        assert got[i] == (pytest.approx(sum(k * p for k, p in enumerate(chances))), pytest.approx(chances[-1]))
 
 
 def test_checksum_of_kept_words(spark, mid_dir):
