@@ -1,13 +1,16 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Items and documents are normalised alike: A-Z in lower case, words of ASCII letters, digits and all characters beyond ASCII, one
-blank between words. Every window of an item's words is a pattern of the automaton, which reads each normalised document once
-and reports all windows in it, however they overlap. A table of word starts maps each match back to words of the original text.
+Items and documents are normalised alike: A-Z in lower case, words of ASCII letters, digits and all characters beyond ASCII. Each
+word of the items gets a number, and every window of an item's words is a pattern of such numbers. The automaton reads the numbers
+of each document once and reports all windows in it, however they overlap. Matches lie at word positions, which lead back to the
+original text. Numbers instead of letters keep the automaton small: about 130 times the size of the items' text.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -20,65 +23,78 @@ from microlake.llm import words
 #: Words in a window.
 WIDTH = 10
 #: Bytes of item texts that one automaton holds; a larger benchmark is read in several automata, one after the other.
-AUTOMATON_BYTES = 8 << 20
+AUTOMATON_BYTES = 4 << 20
 
 
-def normalised(found: words.Words) -> tuple[bytes, np.ndarray]:
-    """Each text's words with a blank before, between and after them, then a line feed; and the position of the blank before each.
+class Windows(NamedTuple):
+    """The automaton and what its matches stand for: match k is `sizes[k]` words long and belongs to the items `holders[k]`."""
 
-    The result is read as Latin-1, one character for each byte of UTF-8, so positions are byte positions.
-    """
-    length = found.end - found.start
-    text = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
-    written = np.concatenate([[0], np.cumsum(length + 1)])
-    blank = written[:-1] + 2 * text
-    out = np.full(written[-1] + 2 * (len(found.offsets) - 1), 32, np.uint8)
-    out[written[found.offsets[1:]] + 2 * np.arange(len(found.offsets) - 1) + 1] = 10
-    letter = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    out[np.repeat(blank + 1, length) + letter] = found.data[np.repeat(found.start, length) + letter]
-    return out.tobytes(), blank
-
-
-def window_automaton(items: list[tuple[object, str | None]], width: int = WIDTH) -> ahocorasick.Automaton:
-    """An automaton whose patterns are all windows of the items; each match gives the item numbers and the window's words."""
-    automaton = ahocorasick.Automaton()
-    found = words.find_words(pa.array([text for _, text in items], pa.string()), words.SYMBOLS, lower=True)
-    for item in range(len(items)):
-        own = [found.data[a:b].tobytes().decode("latin-1") for a, b in zip(*(x[found.offsets[item] : found.offsets[item + 1]] for x in (found.start, found.end)), strict=True)]
+    automaton: ahocorasick.Automaton
+    known: np.ndarray
+    sizes: np.ndarray
+    holders: list[list[int]]
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, 0 for words that no item has."""
+        if not len(self.known):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, at + 1, 0)
+
+
+def item_windows(texts: list[str | None], width: int = WIDTH) -> Windows:
+    """All windows of the items' texts. An item of fewer words than `width`, but not none, is one window."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    found = words.find_words(pa.array(texts, pa.string()), words.SYMBOLS, lower=True)
+    known, number = np.unique(words.hash_words(found), return_inverse=True)
+    sizes, holders = [], []
+    for item, (a, b) in enumerate(zip(found.offsets[:-1], found.offsets[1:], strict=True)):
+        own = (number[a:b] + 1).tolist()
         for first in range(max(1, len(own) - width + 1) if own else 0):
-            window = own[first : first + width]
-            pattern = f" {' '.join(window)} "
-            _, holders = automaton.get(pattern, (len(window), set()))
-            holders.add(item)
-            automaton.add_word(pattern, (len(window), holders))
+            window = tuple(own[first : first + width])
+            k = automaton.get(window, len(sizes))
+            if k == len(sizes):
+                automaton.add_word(window, k)
+                sizes.append(len(window))
+                holders.append([])
+            if holders[k][-1:] != [item]:
+                holders[k].append(item)
     automaton.make_automaton()
-    return automaton
+    return Windows(automaton, known, np.array(sizes, np.int64), holders)
+
+
+_built: dict[str, Windows] = {}
+
+
+def _windows_of(key: str, texts: list[str | None], width: int) -> Windows:
+    """This Python worker's windows, built by its first task; those of earlier items are dropped."""
+    if key not in _built:
+        _built.clear()
+        _built[key] = item_windows(texts, width)
+    return _built[key]
 
 
 def _scan(docs: DataFrame, items: list[tuple[object, str | None]], width: int) -> DataFrame:
     """docs with what these items hit added to the columns n_words, n_hit, item_ids and hit_words (a bitmap of words)."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared, key = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = window_automaton(shared.value, width)
+        windows = _windows_of(key, [text for _, text in shared.value], width)
         names = [str(i) for i, _ in shared.value]
         for batch in batches:
             for first, last in words.slices(batch["text"]):
                 rows = batch.slice(first, last - first)
                 found = words.find_words(rows["text"], words.SYMBOLS, lower=True)
-                content, at = normalised(found)
-                ends, sizes, holders = [], [], []
-                for end, (size, items_here) in automaton.iter(content.decode("latin-1")) if len(automaton) else ():
-                    ends.append(end)
-                    sizes.append(size)
-                    holders.append(items_here)
-                size = np.array(sizes, np.int64)
-                start = np.searchsorted(at, np.array(ends, np.int64)) - size
-                hit = words.covered(start, size, len(found.start))
-                text = np.searchsorted(found.offsets, start, "right") - 1
+                # A 0 after each text, so that no window reaches into the next one.
+                numbers = np.insert(windows.numbers(words.hash_words(found)), found.offsets[1:], 0)
+                matches = list(windows.automaton.iter(tuple(numbers.tolist()))) if len(windows.sizes) else []
+                end, match = np.array(matches, np.int64).reshape(-1, 2).T
+                text = np.searchsorted(found.offsets[1:] + np.arange(len(rows)), end, "right")
+                size = windows.sizes[match]
+                hit = words.covered(end - text + 1 - size, size, len(found.start))
                 ids: list[set[str]] = [set(x or ()) for x in rows["item_ids"].to_pylist()]
-                for i, items_here in zip(text, holders, strict=True):
-                    ids[i].update(names[k] for k in items_here)
+                for i, k in np.unique(np.stack([text, match]), axis=1).T.tolist():
+                    ids[i].update(names[item] for item in windows.holders[k])
                 bitmaps = [np.packbits(hit[a:b]) for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
                 bitmaps = [x | np.frombuffer(before, np.uint8) if before else x for x, before in zip(bitmaps, rows["hit_words"].to_pylist(), strict=True)]
                 changed = {
