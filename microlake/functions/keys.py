@@ -44,3 +44,9 @@ def struct_text(col: Column | str) -> Column:
 def struct_key(col: Column | str, salt: str) -> Column:
     """Key of a whole struct: :func:`surrogate_key` over its text form."""
     return surrogate_key([struct_text(col)], salt)
+
+
+def row_hash(cols: Sequence[str]) -> Column:
+    """A 64-bit hash that is equal for rows equal in all columns, NULL equal to NULL alone."""
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in cols])
+    return F.xxhash64(nulls, *[F.col(c) for c in cols])

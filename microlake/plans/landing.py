@@ -32,8 +32,9 @@ def routed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing plan of every landed CSV: which bronze dataset folder and file name it gets.
 
-    The bytes themselves move with :func:`microlake.sources.landing.extract_archives` (archive
-    members) and :func:`microlake.sources.landing.copy_files` (loose files) on this plan.
+    The listing has no bytes. Archives that a table holds as bytes are unpacked to bronze by
+    :func:`microlake.sources.archives.unpack_archives`, archives at a path by
+    :func:`microlake.sources.landing.extract_archives`.
     """
     return routed_files(spark, data_dir).select("FILE_ID", "FILE_NAME", "BYTES", "dataset", "target")
 
@@ -41,22 +42,14 @@ def land_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_edition_files(spark: SparkSession, data_dir: str, years=L.YEARS) -> DataFrame:
     """Per dataset and edition, every routed file whose name mentions that year.
 
-    A (dataset, year) pair with no file fails the job, since a load of it could not proceed.
+    A (dataset, year) pair may have no file; :func:`files_for` fails a load that needs one.
     """
     routed = routed_files(spark, data_dir)
     year_list = F.array(*[F.lit(y) for y in years])
     found = routed.select(
         "dataset", "target", F.explode(F.filter(year_list, lambda y: F.instr(F.col("FILE_NAME"), y) > 0)).alias("ano")
     )
-    expected = [(d, y) for d in ("enem", "itens-prova", "censo-escolar") for y in years]
-    have = found.groupBy("dataset", "ano").agg(F.count(F.lit(1)).alias("n"))
-    pairs = F.array(*[F.struct(F.lit(d).alias("dataset"), F.lit(y).alias("ano")) for d, y in expected])
-    missing = (
-        have.sparkSession.range(1).select(F.inline(pairs)).join(have, ["dataset", "ano"], "left_anti")
-        .select(F.concat(F.lit("no file for "), F.col("dataset"), F.lit(" "), F.col("ano")).alias("msg"))
-    )
-    guard = missing.select(F.raise_error(F.col("msg")).cast("string").alias("dataset"), F.lit(None).cast("string").alias("ano"), F.lit(None).cast("string").alias("target"))
-    return found.select("dataset", "ano", "target").unionByName(guard)
+    return found.select("dataset", "ano", "target")
 
 
 def files_for(discovered: DataFrame, dataset: str, year: str) -> list[str]:

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microlake.operators.lookups import collect_bounded
+from microlake.functions.keys import row_hash
 from microlake.plans.exam import file_year
 from microlake.session import read_table, read_written, run_folder
-from microlake.sources.lake import replace_partition
+from microlake.sources.lake import replace_partition, store, store_by
 
 
 # ---------------------------------------------------------------------------------------------
@@ -58,51 +58,38 @@ def edition_counts(table: DataFrame, column: str, key: str) -> DataFrame:
 # Registration upserts
 
 FILE_ORDER = "__file_year"
+#: Whether a registration's latest file holds it in different versions.
+CONFLICT = "conflito"
 
 
 def latest_delivery_state(state: DataFrame | None, delivery: DataFrame, key: str, order: str = FILE_ORDER) -> DataFrame:
-    """Upsert a delivery into the state: per key, the distinct rows of its latest file.
+    """Upsert a delivery into the state: per key, the distinct rows of its latest file, and whether these conflict.
 
     Rows of older files are replaced, rows of the same file accumulate (so two different rows of
     one file stay visible as a conflict) and exact repeats collapse. Applying the same delivery
     again changes nothing, and the order in which rows of one file arrive does not matter.
 
-    Copies collapse first (partial aggregation before the shuffle); each key's latest file is
-    then a grouped maximum joined back on the key, so even a key holding a large share of the
-    rows is split by AQE's skew handling instead of landing in one window partition.
+    What each key keeps is decided on its file order and a hash of the row alone, in one aggregate that is partly done before
+    the shuffle. The full rows then move once, to the join with that decision, where AQE can split a key that holds many of them.
     """
-    both = (delivery if state is None else state.unionByName(delivery)).distinct()
-    latest = both.groupBy(key).agg(F.max(order).alias("__max"))
-    return both.join(latest, on=key).where(F.col(order) == F.col("__max")).drop("__max")
+    both = delivery if state is None else state.drop(CONFLICT).unionByName(delivery)
+    hashed = both.withColumn("__row", row_hash(both.columns))
+    # The greatest hash of the latest file and, by its complement, the least: they differ if the file's rows do.
+    latest = hashed.groupBy(key).agg(F.max(F.struct(order, "__row")).alias("most"), F.max(F.struct(order, F.bitwise_not("__row").alias("row"))).alias("least"))
+    decided = latest.select(key, F.col("most")[order].alias("__latest"), (F.col("most.__row") != F.bitwise_not("least.row")).alias(CONFLICT))
+    kept = hashed.join(decided, key).where(F.col(order) == F.col("__latest")).dropDuplicates([key, "__row"])
+    return kept.select(*both.columns, CONFLICT)
 
 
 def split_conflicts(state: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(one row per key whose latest file holds it once, keys with conflicting rows in that file).
-
-    The per-key row count is a grouped count joined back on the key (skew-tolerant, like the
-    upsert itself).
-    """
-    counts = state.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    counted = state.join(counts, on=key)
-    table = counted.where(F.col("__n") == 1).drop("__n", FILE_ORDER)
-    quarantine = counted.where(F.col("__n") > 1).drop("__n")
-    return table, quarantine
+    """(one row per key whose latest file holds one version of it, the rows of all other keys)."""
+    conflicts = F.col(CONFLICT).cast("boolean")
+    return state.where(~conflicts).drop(CONFLICT, FILE_ORDER), state.where(conflicts).drop(CONFLICT)
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
-    """Tag each delivery row with its file's year, the order in which files supersede each other."""
-    return df if FILE_ORDER in df.columns else df.withColumn(FILE_ORDER, file_year().cast("int"))
-
-
-def upsert_registrations(spark: SparkSession, deliveries: DataFrame, key: str, root: str, state: DataFrame | None = None) -> DataFrame:
-    """Apply deliveries file by file in ascending file year, writing each state version."""
-    ordered = with_file_order(deliveries)
-    years = sorted(r[0] for r in collect_bounded(ordered.select(FILE_ORDER).distinct(), 10_000) if r[0] is not None)
-    for k, year in enumerate(years):
-        state = latest_delivery_state(state, ordered.where(F.col(FILE_ORDER) == year), key)
-        state.write.mode("overwrite").parquet(f"{root}/state/v{k}")
-        state = spark.read.parquet(f"{root}/state/v{k}")
-    return state
+    """Tag each delivery row with its file's year, the order in which files supersede each other; a file name without a year comes first."""
+    return df if FILE_ORDER in df.columns else df.withColumn(FILE_ORDER, F.coalesce(file_year().cast("int"), F.lit(-1)))
 
 
 REGISTRATION_COLUMNS = (
@@ -114,26 +101,13 @@ REGISTRATION_COLUMNS = (
 def exam_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge yearly exam files into one table keyed by registration, latest file winning.
 
-    The first file creates the table, the later ones are upserted into it, and then all files
-    are applied once more, which leaves the state unchanged because the merge is idempotent. The
-    final table (every exam column) and the quarantine of conflicting registrations are the two
-    partitions (``conflito=false`` / ``true``) of one write; the final table is returned.
+    The first file creates the table and the later ones are upserted into it in one step, which gives what applying them one by
+    one gives, since each key keeps its latest file's rows. The final table (every exam column) and the quarantine of conflicting
+    registrations are the two partitions of one write; the final table is returned.
     """
-    deliveries = with_file_order(read_table(spark, data_dir, "exam_entries"))
-    root = run_folder(spark, "exam-upsert")
-    years = sorted(r[0] for r in collect_bounded(deliveries.select(FILE_ORDER).distinct(), 10_000) if r[0] is not None)
-    # The first file creates the table; the later files are upserted into it in one step, which
-    # gives what applying them one by one gives, since each key keeps its latest file's rows.
-    state = latest_delivery_state(None, deliveries.where(F.col(FILE_ORDER) == years[0]), "NU_INSCRICAO")
-    state.write.mode("overwrite").parquet(f"{root}/state/v0")
-    state = spark.read.parquet(f"{root}/state/v0")
-    state = latest_delivery_state(state, deliveries.where(F.col(FILE_ORDER) > years[0]), "NU_INSCRICAO")
-    state.write.mode("overwrite").parquet(f"{root}/state/v1")
-    state = latest_delivery_state(spark.read.parquet(f"{root}/state/v1"), deliveries, "NU_INSCRICAO")
-    # One write holds both outcomes, partitioned by whether the key conflicts, so the final
-    # state is computed once; the table and the quarantine are its two partitions.
-    counts = state.groupBy("NU_INSCRICAO").agg(F.count(F.lit(1)).alias("__n"))
-    resolved = state.join(counts, on="NU_INSCRICAO").withColumn("conflito", F.col("__n") > 1).drop("__n")
-    resolved.write.mode("overwrite").partitionBy("conflito").parquet(f"{root}/resolved")
-    table = spark.read.parquet(f"{root}/resolved/conflito=false").drop(FILE_ORDER)
-    return table.select(*REGISTRATION_COLUMNS)
+    deliveries, key = with_file_order(read_table(spark, data_dir, "exam_entries")), "NU_INSCRICAO"
+    root, order = run_folder(spark, "exam-upsert"), F.col(FILE_ORDER)
+    first = F.lit(deliveries.agg(F.min(order)).first()[0])
+    state = store(latest_delivery_state(None, deliveries.where(order == first), key), f"{root}/state")
+    resolved = store_by(latest_delivery_state(state, deliveries.where(order > first), key), f"{root}/resolved", CONFLICT)
+    return split_conflicts(resolved, key)[0].select(*REGISTRATION_COLUMNS)

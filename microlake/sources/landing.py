@@ -170,24 +170,3 @@ def extract_archives(archives: DataFrame, path_col: str, dest_root: str, suffix:
     if clash:
         raise ValueError(f"{clash['n']} archive members are named {clash['name']!r}, for example in {clash['one']} and {clash['other']}")
     return spread.mapInPandas(run, "archive string, member string, target string, bytes long")
-
-
-def copy_files(files: DataFrame, src_col: str, dst_col: str) -> DataFrame:
-    """Copy files to their targets inside tasks, through a temporary name; returns bytes copied."""
-    from pyarrow import fs as pafs
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for src, dst in zip(batch[src_col], batch[dst_col]):
-                filesystem, s = pafs.FileSystem.from_uri(src) if "://" in src else (pafs.LocalFileSystem(), src)
-                d = pafs.FileSystem.from_uri(dst)[1] if "://" in dst else dst
-                filesystem.create_dir(posixpath.dirname(d), recursive=True)
-                part = f"{d}.part"
-                filesystem.copy_file(s, part)
-                filesystem.move(part, d)
-                rows.append((src, dst, filesystem.get_file_info(d).size))
-            yield pd.DataFrame(rows, columns=["source", "target", "bytes"])
-
-    ship_package(files.sparkSession)
-    return _spread(files.select(src_col, dst_col), src_col).mapInPandas(run, "source string, target string, bytes long")

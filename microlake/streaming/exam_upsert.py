@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from microlake.plans.loads import REGISTRATION_COLUMNS, latest_delivery_state, split_conflicts, with_file_order
+from microlake.plans.loads import CONFLICT, REGISTRATION_COLUMNS, latest_delivery_state, split_conflicts, with_file_order
 from microlake.session import read_written, run_folder
+from microlake.sources.lake import store_by
 from microlake.streaming.sources import delivery_stream
 
 
@@ -52,12 +53,12 @@ def current_state(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def exam_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exam deliveries into the registration table, stop, restart, and return it."""
+    """Stream the exam deliveries into the registration table, stop, restart, and return it.
+
+    The final table, with every exam column, and the quarantine are stored as the two partitions of one table."""
     root = run_folder(spark, "exam-stream-upsert")
     stream = delivery_stream(spark, data_dir, "exam_entries.parquet")
     for _ in range(2):
         start_upsert(stream, root).awaitTermination()
-    table, quarantine = split_conflicts(current_state(spark, root), "NU_INSCRICAO")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return table.select(*REGISTRATION_COLUMNS)
-
+    resolved = store_by(current_state(spark, root), f"{root}/resolved", CONFLICT)
+    return split_conflicts(resolved, "NU_INSCRICAO")[0].select(*REGISTRATION_COLUMNS)

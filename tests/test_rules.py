@@ -84,3 +84,27 @@ def test_landing_candidates_on_the_listing(spark, small_dir):
     stray = [n for n in routed if "itens" in n.lower() and "enem" in n.lower()]
     assert stray and all(routed[n] == "enem" for n in stray)
     assert set(routed.values()) == {"enem", "itens-prova", "censo-escolar"}
+
+
+def test_only_the_load_of_a_missing_edition_fails(spark, small_dir):
+    from microlake.plans.landing import discover_edition_files, files_for
+
+    found = discover_edition_files(spark, small_dir, ["2019", "2035"])
+    assert {r.ano for r in found.collect()} == {"2019"} and files_for(found, "enem", "2019")
+    with pytest.raises(FileNotFoundError, match="enem 2035"):
+        files_for(found, "enem", "2035")
+
+
+def test_null_differs_from_text_in_row_hashes(spark):
+    from microlake.functions.keys import row_hash
+
+    rows = [(None, "a"), ("a", None), ("a", ""), ("", "a"), ("null", "a"), (None, None), ("", None)]
+    df = spark.createDataFrame(rows * 2, "a string, b string")
+    assert df.select(row_hash(["a", "b"])).distinct().count() == len(rows)
+
+
+def test_files_without_a_year_come_first(spark):
+    rows = [("1", "old", "enem.csv"), ("1", "new", "enem_2018.csv"), ("2", "only", "enem.csv")]
+    df = with_file_order(spark.createDataFrame(rows, "NU_INSCRICAO string, v string, SOURCE_FILE string"))
+    table, _ = split_conflicts(latest_delivery_state(None, df, "NU_INSCRICAO"), "NU_INSCRICAO")
+    assert sorted((r.NU_INSCRICAO, r.v) for r in table.collect()) == [("1", "new"), ("2", "only")]
