@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microlake.plans import archives, blocks, calibration, cities, census, dictionary, exam, gold_reports, item_models, items, landing, loads, ml, reports, star
+from microlake.plans import archives, blocks, calibration, candidates, cities, census, dictionary, exam, gold_reports, item_models, items, landing, loads, ml, reports, star
 from microlake.streaming import exam_counts, exam_upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -55,6 +55,9 @@ JOBS: dict[str, Job] = {
     "top_cities_by_score": cities.top_cities_by_score,
     "city_rank_within_state": cities.city_rank_within_state,
     "city_trend_yoy": cities.city_trend_yoy,
+    "candidate_ranking": candidates.candidate_ranking,
+    "reidentification_risk": candidates.reidentification_risk,
+    "score_factor_effects": candidates.score_factor_effects,
     # Items
     "item_bias_by_sex": item_models.item_bias_by_sex,
     "item_parameter_calibration_fixed": item_models.item_parameter_calibration_fixed,
@@ -73,6 +76,7 @@ JOBS: dict[str, Job] = {
     "school_latest_snapshot": census.school_latest_snapshot,
     "school_history_scd": census.school_history_scd,
     # Conformed key
+    "unmatched_city_years": star.unmatched_city_years,
     "score_infrastructure_correlation": gold_reports.score_infrastructure_correlation,
     "city_year_key_exam": star.city_year_key_exam,
     "exam_census_city_join": star.exam_census_city_join,

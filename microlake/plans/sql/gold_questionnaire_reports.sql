@@ -17,4 +17,4 @@ SELECT relatorio, NU_ANO AS ano_prova, resposta,
        CASE relatorio WHEN 'computador' THEN (avg(NU_NOTA_CN) + avg(NU_NOTA_CH) + avg(NU_NOTA_LC) + avg(NU_NOTA_MT) + avg(NU_NOTA_REDACAO)) / 5
        ELSE (quantile_cont(NU_NOTA_CN, 0.5) + quantile_cont(NU_NOTA_CH, 0.5) + quantile_cont(NU_NOTA_LC, 0.5) + quantile_cont(NU_NOTA_MT, 0.5) + quantile_cont(NU_NOTA_REDACAO, 0.5)) / 5 END AS nota
 FROM answers JOIN bands USING (relatorio, codigo)
-GROUP BY ALL
+GROUP BY relatorio, NU_ANO, resposta

@@ -165,6 +165,24 @@ def exam_census_city_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*CITY_YEAR_COLUMNS)
 
 
+def unmatched_city_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam city-years without a census row of the same key, each with the names that the census has for its municipalities.
+
+    Municipality codes tell which census names belong to a city-year; one without any has NULL names.
+    """
+    natural = ["ANO_PROVA", "NO_MUNICIPIO_ESC", "SG_UF_ESC"]
+    schools = census(spark, data_dir).select(L.CENSUS_YEAR, "CO_MUNICIPIO", "NO_MUNICIPIO", "SG_UF").distinct().select(
+        F.col(L.CENSUS_YEAR).alias("ANO_PROVA"), "CO_MUNICIPIO", fold_accents("NO_MUNICIPIO").alias("NO_MUNICIPIO_CENSO"), F.col("SG_UF").alias("SG_UF_CENSO")
+    ).distinct()
+    known = schools.select(surrogate_key(["ANO_PROVA", "NO_MUNICIPIO_CENSO", "SG_UF_CENSO"], L.KEY_SALT).alias("ID_CIDADE_ANO")).distinct()
+    base = city_year_key_exam(spark, data_dir).join(known, "ID_CIDADE_ANO", "left_anti")
+    rows = exam_rows(spark, data_dir, ["NU_ANO", "NO_MUNICIPIO_ESC", "SG_UF_ESC", "CO_MUNICIPIO_ESC", *[f"TP_PRESENCA_{s}" for s in L.SUBJECTS]])
+    places = eligible(rows).select("NU_ANO", "NO_MUNICIPIO_ESC", "SG_UF_ESC", "CO_MUNICIPIO_ESC").distinct()
+    places = places.select(F.col("NU_ANO").alias("ANO_PROVA"), fold_accents("NO_MUNICIPIO_ESC").alias("NO_MUNICIPIO_ESC"), "SG_UF_ESC", F.col("CO_MUNICIPIO_ESC").alias("CO_MUNICIPIO"))
+    names = places.join(schools, ["ANO_PROVA", "CO_MUNICIPIO"]).select(*natural, "NO_MUNICIPIO_CENSO", "SG_UF_CENSO").distinct()
+    return base.join(names, natural, "left").select(*natural, "candidatos", "NO_MUNICIPIO_CENSO", "SG_UF_CENSO")
+
+
 # ---------------------------------------------------------------------------------------------
 # Whole-lake rebuild
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from microlake.plans import blocks, cities, census, dictionary, exam, gold_reports, items, landing, loads, ml, reports, star
+from microlake.plans import blocks, candidates, cities, census, dictionary, exam, gold_reports, items, landing, loads, ml, reports, star
 from microlake.streaming import exam_counts, exam_upsert
 from microlake.testing import SQL_DIR, diff_rows, duckdb_rows, reference_sql, spark_rows
 
@@ -17,6 +17,9 @@ JOBS = {
     **{n: getattr(cities, n) for n in ("top_cities_by_score", "city_rank_within_state", "city_trend_yoy")},
     **{n: getattr(landing, n) for n in ("land_to_bronze", "bronze_footprint", "discover_edition_files", "raw_row_counts")},
     **{n: getattr(star, n) for n in ("city_year_key_exam", "fold_city_names", "exam_census_city_join")},
+    "candidate_ranking": candidates.candidate_ranking,
+    "reidentification_risk": candidates.reidentification_risk,
+    "unmatched_city_years": star.unmatched_city_years,
     "unmapped_codes": dictionary.unmapped_codes,
     "edition_drift": dictionary.edition_drift,
     "gold_questionnaire_reports": gold_reports.gold_questionnaire_reports,
