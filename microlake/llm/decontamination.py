@@ -74,6 +74,14 @@ def _windows_of(key: str, texts: list[str | None], width: int) -> Windows:
     return _built[key]
 
 
+def _long_runs(numbers: np.ndarray, least: int) -> np.ndarray:
+    """Positions of the runs of at least `least` known words, each with the 0 after it; no window fits in a shorter run."""
+    edges = np.flatnonzero(np.diff(numbers > 0, prepend=False, append=False)).reshape(-1, 2)
+    first, size = edges[:, 0], edges[:, 1] - edges[:, 0]
+    first, size = first[size >= least], size[size >= least] + 1
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def _scan(docs: DataFrame, items: list[tuple[object, str | None]], width: int) -> DataFrame:
     """docs with what these items hit added to the columns n_words, n_hit, item_ids and hit_words (a bitmap of words)."""
     shared, key = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
@@ -87,8 +95,10 @@ def _scan(docs: DataFrame, items: list[tuple[object, str | None]], width: int) -
                 found = words.find_words(rows["text"], words.SYMBOLS, lower=True)
                 # A 0 after each text, so that no window reaches into the next one.
                 numbers = np.insert(windows.numbers(words.hash_words(found)), found.offsets[1:], 0)
-                matches = list(windows.automaton.iter(tuple(numbers.tolist()))) if len(windows.sizes) else []
+                at = _long_runs(numbers, int(windows.sizes.min(initial=1)))
+                matches = list(windows.automaton.iter(tuple(numbers[at].tolist()))) if len(windows.sizes) else []
                 end, match = np.array(matches, np.int64).reshape(-1, 2).T
+                end = at[end]
                 text = np.searchsorted(found.offsets[1:] + np.arange(len(rows)), end, "right")
                 size = windows.sizes[match]
                 hit = words.covered(end - text + 1 - size, size, len(found.start))

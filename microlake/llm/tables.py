@@ -3,10 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders that this process has made, in order.
+_made: list[str] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders of all SharedTables made inside the block when it ends well. Nothing that still reads them may be used later."""
+    before = len(_made)
+    yield
+    for folder in _made[before:]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    del _made[before:]
+
+
 class SharedTables:
     """Writes tables to a new folder under the session's checkpoint folder and reads them back, which cuts their lineage."""
 
@@ -16,6 +33,7 @@ class SharedTables:
             raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         self.spark, self.written = spark, 0
         self.folder = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        _made.append(self.folder)
 
     def save(self, df: DataFrame, **options: str) -> DataFrame:
         self.written += 1
