@@ -32,8 +32,10 @@ LANES = 32
 #: the default threshold is given up wrongly with a chance of about 1 in 800 million, far less than its bands miss it.
 MARGIN = 0.22
 
-#: Bits of the parity bitmap.
+#: Bits of the parity bitmap that every set has. Sets with more shingles have a second one of at least WIDE bits a shingle, since a
+#: full bitmap can't tell how much two sets differ. At that size it refuses pairs with a similarity of 0.7, as texts from one template have.
 PARITY = 1024
+WIDE = 1.4
 
 _HASHES = BANDS * BAND_ROWS
 _PACKED = -(-_HASHES // LANES)
@@ -83,7 +85,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.n
 def _signatures(texts: DataFrame, size: int) -> DataFrame:
     """id, n, set_a and set_b (which together name the set), bands and packed for each text.
 
-    packed holds the low bits of the minima, then the parity bitmap, then n.
+    packed holds the low bits of the minima, then the parity bitmap, then n, then the wide parity bitmap of a large set.
     """
     rng = np.random.default_rng(7)
     a, b = rng.integers(0, 1 << 31, _HASHES, np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 1 << 32, _HASHES, np.uint32)
@@ -103,10 +105,18 @@ def _signatures(texts: DataFrame, size: int) -> DataFrame:
                 counts = [np.bincount(shingles[i:j] & np.uint64(PARITY - 1), minlength=PARITY) for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
                 parity = np.packbits(np.stack(counts).astype(np.uint8) & 1, axis=1).view(np.uint64)
                 packed = np.concatenate([packed, parity, n.astype(np.uint64)[:, None]], axis=1)
+                bits = np.where(n * WIDE > PARITY, 1 << np.ceil(np.log2(np.maximum(n, 1) * WIDE)).astype(np.int64), 0)
+                starts = np.concatenate([[0], np.cumsum(_SKETCH + bits // 64)])
+                sketch = np.empty(starts[-1], np.uint64)
+                sketch[starts[:-1, None] + np.arange(_SKETCH)] = packed
+                for i in np.flatnonzero(bits):
+                    count = np.bincount((shingles[offsets[i] : offsets[i + 1]] & np.uint64(bits[i] - 1)).astype(np.int64), minlength=bits[i])
+                    sketch[starts[i] + _SKETCH : starts[i + 1]] = np.packbits(count.astype(np.uint8) & 1).view(np.uint64)
+                sketches = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(sketch.view(np.int64)))
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, words.mix(shingles))]
                 keys = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
                 lists = lambda x, width: pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, width), pa.int32()), pa.array(x.reshape(-1).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["id"][first:last], pa.array(n), *map(pa.array, keys), lists(bands, BANDS), lists(packed, _SKETCH)], ["id", "n", "set_a", "set_b", "bands", "packed"])
+                yield pa.RecordBatch.from_arrays([batch["id"][first:last], pa.array(n), *map(pa.array, keys), lists(bands, BANDS), sketches], ["id", "n", "set_a", "set_b", "bands", "packed"])
 
     return texts.mapInArrow(sign, "id long, n long, set_a long, set_b long, bands array<long>, packed array<long>")
 
@@ -136,9 +146,24 @@ def may_be_linked(left: str, right: str, percent: int) -> Column:
     return apart * (100 + percent) <= (F.col(left)[_SKETCH - 1] + F.col(right)[_SKETCH - 1]) * (100 - percent)
 
 
+def large_may_be_linked(left: str, right: str, percent: int) -> Column:
+    """`may_be_linked` by the wide bitmaps, true where a set has none.
+
+    Of two sizes the larger is folded to the smaller, half over half. Sets whose bitmaps differ by more than that are too unequal in
+    size for a link.
+    """
+    wide = [F.slice(c, _SKETCH + 1, F.greatest(F.size(c) - _SKETCH, F.lit(1))) for c in (left, right)]
+    shorter = F.least(*map(F.size, wide))
+    half = lambda x: F.zip_with(F.slice(x, F.lit(1), shorter), F.slice(x, shorter + 1, shorter), lambda a, b: a.bitwiseXOR(b))
+    a, b = (F.when(F.size(x) > shorter, half(x)).otherwise(x) for x in wide)
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    fits = apart * (100 + percent) <= (F.col(left)[_SKETCH - 1] + F.col(right)[_SKETCH - 1]) * (100 - percent)
+    return (F.least(F.size(left), F.size(right)) == _SKETCH) | F.coalesce(fits, F.lit(False))
+
+
 def _worth_confirming(left: str, right: str, percent: int) -> Column:
-    """Whether two packed signatures leave a link possible, by parity first, which refuses most pairs, then by the estimate."""
-    return may_be_linked(left, right, percent) & (estimated_similarity(left, right) >= percent / 100 - MARGIN)
+    """Whether two packed signatures leave a link possible, by parity first, which refuses most pairs, then by the estimate, then by the wide bitmaps."""
+    return may_be_linked(left, right, percent) & (estimated_similarity(left, right) >= percent / 100 - MARGIN) & large_may_be_linked(left, right, percent)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -97,6 +97,26 @@ def test_near_duplicate_groups_match_brute_force(spark, texts):
     assert near_duplicates.near_duplicate_groups(frame(spark, [], "id long, text string")).count() == 0
 
 
+def test_wide_bitmaps_refuse_texts_of_one_template_and_no_link(spark):
+    """Long texts that share most of their words: pairs under the threshold end before their full sets are compared."""
+    rng, rows = random.Random(6), []
+    for group, (length, changed) in enumerate([(3000, 60), (3000, 20), (740, 12), (20000, 300), (1500, 30)]):
+        template = [f"w{rng.randrange(10**6)}" for _ in range(length)]
+        for _ in range(12):
+            own = template[: length - rng.randrange(length // 8)]
+            for at in rng.sample(range(len(own)), changed):
+                own[at] = f"x{rng.randrange(10**9)}"
+            rows.append((group * 100 + len(rows), " ".join(own)))
+    signed = near_duplicates._signatures(frame(spark, rows, "id long, text string"), 5).select("id", "packed")
+    pairs = signed.join(signed.select(F.col("id").alias("other"), F.col("packed").alias("packed_b")), F.col("id") < F.col("other"))
+    passed = {(r.id, r.other) for r in pairs.where(near_duplicates._worth_confirming("packed", "packed_b", 80)).collect()}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, text in rows for w in [text.split()]}
+    similarity = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    assert {p for p, s in similarity.items() if s >= 0.8} <= passed
+    low = {p for p, s in similarity.items() if 0.58 < s < 0.72}
+    assert len(low) > 60 and len(low & passed) < len(low) / 20
+
+
 def test_estimate_refuses_fewer_links_than_the_bands_miss():
     lanes, chance = near_duplicates.BANDS * near_duplicates.BAND_ROWS, 2.0**-near_duplicates.BITS
     differ = 0.2 * (1 - chance)
