@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "city_year_key_exam": star.city_year_key_exam,
     "exam_census_city_join": star.exam_census_city_join,
     # Landing and monitoring
+    "unpacked_archives": archives.unpacked_archives,
     "unmapped_codes": dictionary.unmapped_codes,
     "edition_drift": dictionary.edition_drift,
     "land_to_bronze": landing.land_to_bronze,

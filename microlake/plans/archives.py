@@ -25,6 +25,11 @@ def land_archives(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return store(unpack_archives(archives, f"{root}/bronze"), f"{root}/landing_log")
 
 
+def unpacked_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies the CSV files of every landed archive to bronze; one row for each file, and one for each archive or file that can't be read."""
+    return land_archives(spark, data_dir, run_folder(spark, "unpacked")).select("archive", "member", "dataset", "target", "bytes", "error")
+
+
 def landed_exam_rows(spark: SparkSession, root: str, log: DataFrame) -> list[tuple[str, DataFrame]]:
     """Typed exam rows of all landed files in the newer layout's shape, by the exam table whose layout they came in."""
     found = []

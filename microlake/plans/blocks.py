@@ -28,7 +28,7 @@ from microlake.plans.items import read_items_silver, silver_items
 from microlake.plans.landing import csv_candidates
 from microlake.plans.ml import FEATURES, LABEL, ml_features
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import lake_path, overwrite_table, partition_schema, read_partitioned, read_table as lake_read_table, replace_partitions, write_table
+from microlake.sources.lake import lake_path, overwrite_table, partition_schema, partition_values, read_partitioned, read_table as lake_read_table, replace_partitions, write_table
 from microlake.sources.landing import route_files
 from microlake.sources.text import align_layouts
 
@@ -58,7 +58,7 @@ def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "exam_items")
     silver = silver_items(items)
     path = lake_path(run_folder(spark, "partition-replace"), NAMESPACE, "silver", "itens-prova")
-    years = sorted(r[0] for r in silver.select("ANO_PROVA").distinct().collect())
+    years = partition_values(silver, "ANO_PROVA")
     replace_partitions(silver, path, "ANO_PROVA", years)
     replace_partitions(silver, path, "ANO_PROVA", years)
     return read_items_silver(spark, path, silver).groupBy("ANO_PROVA").agg(F.count(F.lit(1)).alias("linhas"))
@@ -239,8 +239,8 @@ def union_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exam rows spread evenly over the session's cores; the rows themselves are unchanged."""
-    return rebalance(read_table(spark, data_dir, "exam_entries"), spark.sparkContext.defaultParallelism)
+    """Exam rows of both layouts in partitions of even size, as many as the data fills; the rows themselves are unchanged."""
+    return rebalance(exam_rows(spark, data_dir))
 
 
 def rf_regression(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:

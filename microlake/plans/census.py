@@ -16,13 +16,12 @@ from microlake.functions.numbers import digits_to_int
 from microlake.functions.text import fold_accents
 from microlake.operators.clean import cast_by_prefix, sentinel_to_max, sentinel_to_null
 from microlake.operators.codes import apply_codebook
-from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import nest_columns
 from microlake.operators.windows import change_versions
 from microlake.plans import layouts as L
 from microlake.plans.dictionary import Codebooks, codebooks
 from microlake.session import read_table, run_folder
-from microlake.sources.lake import overwrite_table, store_by
+from microlake.sources.lake import overwrite_table, partition_values, store_by
 
 YEAR = L.CENSUS_YEAR
 PREFIX_RULES = (("QT_", digits_to_int), ("DT_", parse_compact_date))
@@ -133,9 +132,9 @@ def school_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("e")
     ).select("e.*")
     counts = events.groupBy("y").agg(F.sum("novas").cast("bigint").alias("novas"), F.sum("fechadas").cast("bigint").alias("fechadas"))
-    years = [r[0] for r in collect_bounded(p.select("y").distinct(), 10_000)]
-    valid = [y for y in years if y - 1 in set(years)]
-    return counts.where(F.col("y").isin(valid)).select(F.col("y").cast("string").alias(YEAR), "novas", "fechadas")
+    years = p.select("y").distinct()
+    valid = years.join(years.select((F.col("y") + 1).alias("y")), "y", "left_semi")
+    return counts.join(valid, "y", "left_semi").select(F.col("y").cast("string").alias(YEAR), "novas", "fechadas")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -160,7 +159,7 @@ def school_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current attributes per school, built by upserting census years in order into a table."""
     df = census(spark, data_dir).select("CO_ENTIDADE", F.col(YEAR).alias("ultimo_ano"), *SNAPSHOT_COLUMNS)
     root = run_folder(spark, "school-snapshot")
-    years = sorted((r[0] for r in collect_bounded(df.select("ultimo_ano").distinct(), 10_000)), key=int)
+    years = sorted(partition_values(df, "ultimo_ano"), key=int)
     table = None
     order = F.col("ultimo_ano").cast("int")
     for k, year in enumerate(years + years[-1:]):
@@ -209,7 +208,7 @@ def school_history_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned history of school name, administration and status, merged year by year."""
     df = census(spark, data_dir).select(YEAR, "CO_ENTIDADE", *HISTORY_ATTRS).dropDuplicates([YEAR, "CO_ENTIDADE"])
     root = run_folder(spark, "school-history")
-    years = sorted((r[0] for r in collect_bounded(df.select(YEAR).distinct(), 10_000)), key=int)
+    years = sorted(partition_values(df, YEAR), key=int)
     history = None
     for k, year in enumerate(years):
         history = merge_history(history, df.where(F.col(YEAR) == year), year)

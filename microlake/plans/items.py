@@ -10,7 +10,8 @@ before they meet the (small) item side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,12 @@ from pyspark.sql import functions as F
 
 from microlake.functions.numbers import digits_to_int
 from microlake.operators.aggregates import map_by_group
-from microlake.operators.lookups import collect_bounded
 from microlake.operators.shape import spread_to_cores
 from microlake.operators.windows import dense_renumber, keep_first
 from microlake.plans import layouts as L
 from microlake.plans.exam import PRESENT, exam_rows, file_year, sheet_columns, subject_sheets
 from microlake.session import read_table, run_folder, ship_package
-from microlake.sources.lake import partition_schema, read_partitioned, replace_partitions
+from microlake.sources.lake import partition_schema, partition_values, read_partitioned, replace_partitions
 from microlake.sources.text import parse_delimited_lines
 
 ITEM_KEY = ["CO_ITEM", "CO_POSICAO", "CO_PROVA", "SOURCE_FILE"]
@@ -70,17 +70,12 @@ def read_items_silver(spark: SparkSession, table_path: str, like: DataFrame) ->
     )
 
 
-def edition_years(df: DataFrame, col: str = "ANO_PROVA", max_years: int = 1000) -> list[str]:
-    """Distinct edition years present (a short, bounded list that drives per-year loads)."""
-    return sorted(r[0] for r in collect_bounded(df.select(col).distinct(), max_years) if r[0] is not None)
-
-
 def items_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver item table year by year into a partitioned table and read it back."""
     items = read_table(spark, data_dir, "exam_items")
     path = f"{run_folder(spark, 'items-silver')}/itens-prova"
     silver = silver_items(items)
-    load_items_silver(items, path, edition_years(items.select(file_year().alias("ANO_PROVA"))))
+    load_items_silver(items, path, partition_values(items.select(file_year().alias("ANO_PROVA")), "ANO_PROVA"))
     return read_items_silver(spark, path, silver)
 
 
@@ -230,7 +225,7 @@ def _booklet_matrices(entries: list) -> tuple | None:
     return pos, key, np.maximum(lp, -1e300), np.maximum(lq, -1e300)
 
 
-def grid_theta(batch: pd.DataFrame, booklets: dict) -> pd.DataFrame:
+def grid_theta(batch: pd.DataFrame, matrices: Callable[[tuple], tuple | None]) -> pd.DataFrame:
     """Grid maximum-likelihood ability for each row of a batch, one matrix product per booklet.
 
     The log-likelihood at every grid point is ``right @ ln P + wrong @ ln(1 - P)``, with ``right``
@@ -242,7 +237,7 @@ def grid_theta(batch: pd.DataFrame, booklets: dict) -> pd.DataFrame:
     prof = np.full(n, np.nan)
     groups = batch.groupby(["NU_ANO", "area", "CO_PROVA"], dropna=False, sort=False).indices
     for gkey, rows in groups.items():
-        mats = booklets.get(gkey)
+        mats = matrices(gkey)
         if mats is None:
             continue
         pos, key, lp, lq = mats
@@ -270,30 +265,26 @@ def grid_theta(batch: pd.DataFrame, booklets: dict) -> pd.DataFrame:
     )
 
 
-def irt_ability_estimate(spark: SparkSession, data_dir: str, max_booklets: int = 20_000) -> DataFrame:
+def irt_ability_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid maximum-likelihood ability (500 + 100 theta, theta on -4.00..4.00) per exam row and
     attended subject, from the sheet and the bank's three-parameter item model.
 
-    The booklet parameters (one row of at most 50 items per booklet) are collected once, after
-    their row count is checked against ``max_booklets``, and shipped to the Python workers with
-    the task closure; the sheets themselves stream through Arrow batches and never leave the
-    executors. Proficiency is NULL where no item is usable.
+    The booklet parameters (one row of at most 50 items per booklet of the bank, however many candidates
+    sat it) go to the Python workers, which prepare each booklet when they first meet it; the sheets
+    themselves stream through Arrow batches and never leave the executors. Proficiency is NULL where
+    no item is usable.
     """
     sheets = subject_sheets(exam_rows(spark, data_dir, sheet_columns(False)), with_scores=False)
     attended = sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()).select(
         "NU_INSCRICAO", "NU_ANO", "area", "CO_PROVA", "respostas"
     )
     ship_package(spark)
-    params = collect_bounded(booklet_parameters(bank(spark, data_dir)), max_booklets)
-    raw = {(r["ANO_PROVA"], r["area"], r["CO_PROVA"]): [e.asDict() for e in r["itens"]] for r in params}
+    params = booklet_parameters(bank(spark, data_dir)).toLocalIterator()
+    raw = spark.sparkContext.broadcast({(r["ANO_PROVA"], r["area"], r["CO_PROVA"]): [e.asDict() for e in r["itens"]] for r in params})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mats = {}
-        for k, entries in raw.items():
-            m = _booklet_matrices(entries)
-            if m is not None:
-                mats[k] = m
+        matrices = cache(lambda booklet: _booklet_matrices(raw.value.get(booklet, [])))
         for batch in batches:
-            yield grid_theta(batch, mats)
+            yield grid_theta(batch, matrices)
 
     return spread_to_cores(attended).mapInPandas(run, "NU_INSCRICAO string, NU_ANO string, area string, itens int, proficiencia double")

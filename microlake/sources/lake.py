@@ -66,6 +66,14 @@ def _table_schema(spark: SparkSession, path: str, table_format: str) -> T.Struct
         raise
 
 
+def partition_values(df: DataFrame, column: str) -> list[str]:
+    """The distinct values of a partition column, sorted, NULL left out.
+
+    A partitioned table has a folder for each of them, which Spark's driver lists anyway, so this list adds nothing to what it holds.
+    """
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().toLocalIterator())
+
+
 def partition_schema(df: DataFrame, column: str) -> T.StructType:
     """Schema of a table partitioned by ``column``: data columns first, the partition last as string."""
     fields = [f for f in df.schema.fields if f.name != column]

@@ -40,16 +40,13 @@ def file_manifest(spark: SparkSession, root: str, name_regex: str | None = None,
     return df.where(F.col("file_name").rlike(name_regex)) if name_regex else df
 
 
-def find_files(spark: SparkSession, root: str, name_regex: str, max_files: int = 100_000) -> list[str]:
+def find_files(spark: SparkSession, root: str, name_regex: str) -> list[str]:
     """Every file below ``root`` whose base name matches ``name_regex`` (unanchored), sorted.
 
     All matches are returned, not only the first, and finding none fails, since a load that
-    reads nothing would silently write an empty edition. The list is checked against
-    ``max_files`` before it reaches the driver.
+    reads nothing would silently write an empty edition.
     """
-    from microlake.operators.lookups import collect_bounded
-
-    rows = collect_bounded(file_manifest(spark, root, name_regex).select("path").orderBy("path"), max_files)
+    rows = list(file_manifest(spark, root, name_regex).select("path").orderBy("path").toLocalIterator())
     if not rows:
         raise FileNotFoundError(f"no file under {root} matches {name_regex!r}")
     return [r[0] for r in rows]

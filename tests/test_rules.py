@@ -1,7 +1,6 @@
 """Rule-level checks on small rows the tests build (all values are made up for the tests)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from microlake.plans import layouts as L
 from microlake.plans.census import merge_history
