@@ -17,6 +17,7 @@ from microlake.functions.scoring import answer_match_count
 from microlake.operators.codes import one_hot
 from microlake.plans import layouts as L
 from microlake.session import read_table, run_folder
+from microlake.sources.lake import store_by
 from microlake.sources.text import align_layouts
 
 EXAM_TABLES = ("exam_entries", "exam_entries_legacy")
@@ -281,26 +282,34 @@ def validation_reasons(df: DataFrame) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
 
 
+REASONS = "motivos"
+
+
+def with_reasons(df: DataFrame) -> DataFrame:
+    """Add ``motivos``, the rules that each row fails."""
+    return df if REASONS in df.columns else df.withColumn(REASONS, validation_reasons(df))
+
+
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows passing every rule, unchanged; one quarantine row per failed rule with ``motivo``)."""
-    tagged = df.withColumn("__motivos", validation_reasons(df))
-    passed = tagged.where(F.size("__motivos") == 0).drop("__motivos")
-    quarantine = tagged.select("NU_INSCRICAO", "SOURCE_FILE", F.explode("__motivos").alias("motivo"))
-    return passed, quarantine
+    tagged = with_reasons(df)
+    passed = tagged.where(F.size(REASONS) == 0).drop(REASONS)
+    return passed, tagged.select("NU_INSCRICAO", "SOURCE_FILE", F.explode(REASONS).alias("motivo"))
 
 
 def exam_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check raw exam rows; write the passing rows of each layout unchanged and one quarantine
-    table of (registration, file, failed rule); return the quarantine."""
-    root = run_folder(spark, "exam-validation")
-    new, old = exam_tables(spark, data_dir)
-    quarantines = []
-    for name, df in (("exam_entries", new), ("exam_entries_legacy", old)):
-        passed, quarantine = split_valid(df)
-        passed.write.mode("overwrite").parquet(f"{root}/passed/{name}")
-        quarantines.append(quarantine)
-    quarantines[0].unionByName(quarantines[1]).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    """Check raw exam rows, store those of each layout apart by whether they pass, and return the quarantine of
+    (registration, file, failed rule).
+
+    Rules are checked once, in the one write of each layout: its partition ``aprovada=true`` holds the rows that go on, with every
+    column as it was, and ``aprovada=false`` the failed ones with their reasons.
+    """
+    root, failed = run_folder(spark, "exam-validation"), []
+    for name, df in zip(EXAM_TABLES, exam_tables(spark, data_dir), strict=True):
+        checked = with_reasons(df).withColumn("aprovada", F.size(REASONS) == 0)
+        stored = store_by(checked, f"{root}/{name}", "aprovada")
+        failed.append(split_valid(stored.where("aprovada = 'false'"))[1])
+    return failed[0].unionByName(failed[1])
 
 
 # ---------------------------------------------------------------------------------------------
