@@ -108,16 +108,17 @@ def item_parameter_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted (a, b, c) per item of every booklet and edition, next to the bank's parameters.
 
     Each item's bins (at most 81, one per ability grid point) are gathered into one row, and
-    Arrow batches of items are fitted together on every core.
+    Arrow batches of items are fitted together on every core. Items that nobody answered have no
+    fitted parameters.
     """
     ship_package(spark)
     bins = ability_bins(spark, data_dir).withColumnRenamed("NU_ANO", "ANO_PROVA")
     item_rows = sheet_items(bank(spark, data_dir)).where(F.col("idx").isNotNull())
-    joined = item_rows.join(bins, ["ANO_PROVA", "area", "CO_PROVA", "idx"], "inner")
+    joined = item_rows.join(bins, ["ANO_PROVA", "area", "CO_PROVA", "idx"], "left")
     per_bin = joined.groupBy(*ITEM_KEYS, "theta").agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("ch") == F.col("TX_GABARITO"), F.col("n")).otherwise(0)).alias("r")
     )
-    per_item = per_bin.groupBy(*ITEM_KEYS).agg(F.sort_array(F.collect_list(F.struct("theta", "n", "r"))).alias("bins"))
+    per_item = per_bin.groupBy(*ITEM_KEYS).agg(F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("theta", "n", "r")))).alias("bins"))
     # Item rows are few (bounded by the bank) but each fit is CPU-heavy: spread them over all cores.
     cores = spark.sparkContext.defaultParallelism
     return per_item.repartition(cores).mapInPandas(_fit_batches, FIT_SCHEMA)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,32 +61,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per Spark context.
 
     Jobs whose tasks run library code (Arrow batches, archive extraction) call this. The package
-    is zipped into the shared checkpoint folder and added with ``addPyFile``, the same thing
-    ``--py-files`` does at submit time; where the checkpoint folder is not a local or mounted
-    path, the package is expected to be installed on the executors already.
+    is zipped into the shared checkpoint folder, whatever store that is in, and added with
+    ``addPyFile``, the same thing ``--py-files`` does at submit time.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    root = checkpoint_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        _SHIPPED.add(id(sc))
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = os.path.join(local, "microlake", f"package-{uuid.uuid4().hex[:12]}")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "microlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
+    package, content = Path(__file__).resolve().parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*")):
+            if file.suffix in (".py", ".sql"):
+                archive.write(file, file.relative_to(package.parent))
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, 'package')}/microlake.zip")
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    out.write(content.getvalue())
+    out.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(id(sc))
 
 

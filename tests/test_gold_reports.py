@@ -1,12 +1,17 @@
 """Stored stars, correlations and table sizes against independent counts."""
 
+import datetime as dt
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from microlake.functions.text import fold_python
 from microlake.plans import gold_reports, ml, star
+from microlake.plans import layouts as L
+from microlake.plans.census import silver_census
 from microlake.plans.dictionary import codebooks
 from microlake.plans.exam import EXAM_TABLES
 from microlake.session import read_table
@@ -14,8 +19,6 @@ from microlake.testing import duckdb_rows
 
 
 def test_keys_tell_null_from_text_and_never_join_answers(spark):
-    from microlake.plans import layouts as L
-
     answers = [(None, "A"), ("null", "A"), ("", "A"), ("A", None), ("A", ""), ("1:A", ""), ("AA", None), ("A", "A")]
     rows = [("2019", *[1.0] * 5, a, b) for a, b in answers for _ in range(2)]
     scores = ", ".join(f"{c} double" for c in L.SCORE_COLUMNS)
@@ -66,6 +69,40 @@ def test_silver_rows_carry_the_labels_of_their_layout(spark, mid_dir):
     assert len({r[2] for r in want if r[1] == "2016"} - {r[2] for r in want if r[1] != "2016"}) == 2
 
 
+def test_every_silver_census_value(spark, small_dir):
+    """All 360 leaves, worked out one by one from the raw strings."""
+    raw = read_table(spark, small_dir, "school_census")
+    books, rows = codebooks(spark, small_dir, "school_census"), raw.collect()
+    count = lambda text: int(text) if text is not None and re.fullmatch("[0-9]+", text) else None
+    caps = {}
+    for r in rows:
+        for c in L.CENSUS_SENTINEL_COLUMNS:
+            if (n := count(r[c])) not in (None, 88888):
+                caps[r.NU_ANO_CENSO, c] = max(caps.get((r.NU_ANO_CENSO, c), 0), n + 1)
+
+    def day(text):
+        try:
+            return dt.datetime.strptime((text or "")[:9], "%d%b%Y").date()
+        except ValueError:
+            return None
+
+    def value(r, c):
+        if c in L.CENSUS_FOLDED:
+            return fold_python(r[c])
+        if c in L.TAX_ID_COLUMNS:
+            return None if r[c] == L.TAX_ID_PLACEHOLDER else r[c]
+        if c.startswith("QT_"):
+            n = count(r[c])
+            return caps.get((r.NU_ANO_CENSO, c)) if n == 88888 and c in L.CENSUS_SENTINEL_COLUMNS else n
+        return day(r[c]) if c.startswith("DT_") else books[c].get(r[c]) if c in books else r[c]
+
+    groups = L.census_groups(raw.columns)
+    assert sum(map(len, groups.values())) == 360
+    want = [(*(tuple(value(r, c) for c in own) for own in groups.values()), r.NU_ANO_CENSO) for r in rows]
+    got = silver_census(raw, books).select(*groups, "ANO_CENSO").collect()
+    assert sorted(str([tuple(x) if isinstance(x, tuple) else x for x in r]) for r in got) == sorted(str(list(r)) for r in want)
+
+
 def test_scaling_run_trains_on_whole_copies(spark, small_dir):
     rows = ml.forest_scaling_run(spark, small_dir, copies=(2, 3)).collect()
     size = ml.ml_features(spark, small_dir).count()
