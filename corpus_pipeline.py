@@ -38,9 +38,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = language_profiles(docs.select("text", "lang"))
     if not profiles:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    # Written before it is used twice: every text is compared once.
-    found = identify_language(aside(docs, "text", "lang"), profiles, distance_col="distance").where(F.col("lang_pred") != UNDETERMINED)
-    determined = SharedTables(spark, "languages").save(found, compression="zstd")
+    # Compared twice, for the farthest distance and for the decision: storing the texts in between would take more disk than that takes time.
+    determined = identify_language(aside(docs, "text", "lang"), profiles, distance_col="distance").where(F.col("lang_pred") != UNDETERMINED)
     farthest = determined.where("lang is not null").agg(F.max("distance")).first()[0]
     return restored(determined.where(F.col("distance") <= F.lit(1.0 if farthest is None else farthest)), docs, "text", "lang")
 
