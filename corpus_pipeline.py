@@ -75,7 +75,7 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     doc_row tells rows apart that share a doc_id or have none. It is counted over the rows in the order of their partitions.
     """
-    keyed = SharedTables(spark, "packed-documents").save(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc_row")), compression="zstd")
+    keyed = SharedTables(spark, "packed-documents").save(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc_row")))
     packed = pack_texts(keyed.select(F.col("doc_row").alias("id"), "text")).withColumnRenamed("id", "doc_row")
     return keyed.select("doc_id", "doc_row").join(packed, "doc_row").select("doc_id", *packed.columns)
 
