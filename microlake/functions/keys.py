@@ -21,19 +21,12 @@ def surrogate_key(cols: Sequence[Column | str], salt: str, length_prefixed: bool
     ``length_prefixed=True`` writes each part as ``<length>:<text>`` (NULL as ``-1:``), which
     keeps such tuples apart.
     """
-    parts = []
-    for c in cols:
-        text = _as_text(c)
-        if length_prefixed:
-            parts.append(
-                F.when(text.isNull(), F.lit("-1:")).otherwise(
-                    F.concat(F.length(text).cast("string"), F.lit(":"), text)
-                )
-            )
-        else:
-            parts.append(F.coalesce(text, F.lit("")))
-    parts.append(F.lit(salt))
-    return F.sha2(F.concat(*parts), 256)
+    texts = [_as_text(c) for c in cols]
+    if length_prefixed:
+        # Over an array, so that each column, which may be a long expression, is worked out once.
+        sized = lambda t: F.when(t.isNull(), F.lit("-1:")).otherwise(F.concat(F.length(t).cast("string"), F.lit(":"), t))
+        return F.sha2(F.concat(F.array_join(F.transform(F.array(*texts), sized), ""), F.lit(salt)), 256)
+    return F.sha2(F.concat(*[F.coalesce(t, F.lit("")) for t in texts], F.lit(salt)), 256)
 
 
 def struct_text(col: Column | str) -> Column:

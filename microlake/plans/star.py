@@ -87,6 +87,7 @@ def keyed_candidates(silver: DataFrame, salt: str = L.KEY_SALT) -> DataFrame:
 
     The city-year key hashes year, folded school city and state without a separator, as the census does. A
     profile's key hashes its values with their lengths, so two profiles never share one, and NULL differs from any text.
+    Give it the stored silver table: over the loading plan itself, every key would repeat the decoding of its columns.
     """
     profile = [surrogate_key([F.col(f"{group}.{c}") for c in L.EXAM_GROUPS[group]], salt, length_prefixed=True).alias(key) for group, key in PROFILE_KEYS.items()]
     return silver_eligible(silver).select(

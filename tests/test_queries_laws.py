@@ -105,7 +105,7 @@ def test_school_history_incremental_equals_batch(spark, small_dir):
     assert inc == batch
 
 
-def test_gold_star_keys_and_fact_count(spark, small_dir):
+def test_gold_star_keys_and_fact_count(spark, small_dir, scratch):
     joined = star.exam_gold_star(spark, small_dir)
     cols, rows = duckdb_rows(small_dir, """
         SELECT count(*) FROM (SELECT * FROM exam_entries UNION ALL BY NAME SELECT * FROM exam_entries_legacy)
@@ -114,7 +114,7 @@ def test_gold_star_keys_and_fact_count(spark, small_dir):
     assert joined.count() == rows[0][0]
     keys = star.city_year_key_exam(spark, small_dir).select("ID_CIDADE_ANO")
     assert joined.select("ID_CIDADE_ANO").distinct().join(keys, "ID_CIDADE_ANO", "left_anti").count() == 0
-    fact, participants, questionnaire = star.gold_star(star.keyed_candidates(star.silver_exam_rows(spark, small_dir)))
+    fact, participants, questionnaire = (spark.read.parquet(p) for p in star.write_gold_star(star.exam_silver_build(spark, small_dir), scratch).values())
     for dim, key in ((participants, "ID_PARTICIPANTE"), (questionnaire, "ID_QUESTIONARIO_SOCIO_ECONOMICO")):
         assert dim.count() == dim.select(key).distinct().count()
     assert fact.join(questionnaire, "ID_QUESTIONARIO_SOCIO_ECONOMICO").count() == fact.count()
