@@ -6,6 +6,7 @@ from microlake.functions.codes import count_equal, sum_nullsafe
 from microlake.operators.aggregates import map_by_group, mean_composite, median_composite
 from microlake.operators.clean import cast_by_prefix, sentinel_to_max, sentinel_to_null
 from microlake.operators.codes import apply_codebook, one_hot
+from microlake.operators.ml import cross_validate_forest, with_features
 from microlake.operators.profile import column_catalog, storage_footprint
 from microlake.operators.shape import flatten_structs, nest_columns, rename_columns, replicate, union_by_name
 from microlake.operators.windows import change_versions, dense_renumber, keep_first
@@ -141,3 +142,14 @@ def test_report_template_without_dimension(spark, small_dir):
     df = report_template(spark, small_dir, dimension=None, question="Q022", metric="mean")
     assert df.columns == ["ano_prova", "possui_celular", "nota"]
     assert df.count() > 0
+
+
+def test_forest_trains_alike_on_columns_and_on_assembled_features(spark):
+    rows = [(float(i % 7), float(i % 11), float(3 * (i % 7) + i % 11), i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double, label double, fold int").repartition(2, "a")
+    plain = cross_validate_forest(df, ["a", "b"], "label", "fold", num_trees=3)
+    ready = cross_validate_forest(with_features(df, ["a", "b"]), ["a", "b"], "label", "fold", num_trees=3)
+    assert plain.rmse == ready.rmse < 3
+    assert ready.model.transform(df).where("abs(prediction - label) < 6").count() > 350
+    with pytest.raises(Exception, match="not a fold"):
+        cross_validate_forest(df.withColumn("fold", F.lit(2)), ["a", "b"], "label", "fold")
