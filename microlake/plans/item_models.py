@@ -1,7 +1,7 @@
 """Item statistics that need more of a candidate than the answer: score, sex, or number of correct answers.
 
-Answer sheets are exploded to characters and counted by what an item's statistic needs before anything is shuffled or joined,
-so an item gathers counts, whose number doesn't grow with the candidates.
+The characters of answer sheets are counted by what an item's statistic needs before they are joined to the items, so an item gathers
+counts, whose number doesn't grow with the candidates.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from microlake.functions.scoring import answer_match_count
 from microlake.plans.exam import PRESENT, exam_rows, sheet_columns, subject_sheets
-from microlake.plans.items import bank, sheet_items
+from microlake.plans.items import bank, character_counts, sheet_items
 from microlake.session import ship_package
 
 ITEM = ["ANO_PROVA", "CO_PROVA", "CO_POSICAO", "CO_ITEM", "TP_LINGUA"]
@@ -33,11 +33,8 @@ def item_answers(spark: SparkSession, data_dir: str, by: dict[str, Column], wher
     """
     sheets = subject_sheets(exam_rows(spark, data_dir, [*sheet_columns(), "TP_SEXO"]), keep=["NU_ANO", "TP_SEXO"])
     attended = sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()).where(where)
-    # A projection of its own: beside posexplode these columns would be worked out once for each character.
     sheet = attended.select(F.col("NU_ANO").alias("ANO_PROVA"), "area", "CO_PROVA", *[c.alias(name) for name, c in by.items()], *sums, "respostas")
-    chars = sheet.select(*[c for c in sheet.columns if c != "respostas"], F.posexplode(F.split("respostas", "")).alias("pos", "ch")).where((F.length("ch") == 1) & (F.col("ch") != "9")).withColumn("idx", F.col("pos") + 1)
-    totals = [F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums]]
-    counts = chars.groupBy(*_SHEET, *by, "ch").agg(*totals)
+    counts = character_counts(sheet, ["ANO_PROVA", "area", "CO_PROVA", *by], sums).where(F.col("ch") != "9")
     items = sheet_items(bank(spark, data_dir)).select(*_SHEET, "CO_POSICAO", "CO_ITEM", "TP_LINGUA", "TX_GABARITO")
     right = (F.col("ch") == F.col("TX_GABARITO")).alias("certo")
     return items.join(counts, _SHEET, "left").groupBy(*ITEM, *by, right).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums])

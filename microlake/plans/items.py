@@ -10,13 +10,15 @@ before they meet the (small) item side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from microlake.functions.numbers import digits_to_int
 from microlake.operators.aggregates import map_by_group
@@ -28,6 +30,10 @@ from microlake.session import read_table, run_folder, ship_package
 from microlake.sources.lake import partition_schema, partition_values, read_partitioned, replace_partitions
 from microlake.sources.text import parse_delimited_lines
 
+#: The last character of an answer sheet that :func:`sheet_index` gives to a position.
+LAST_PLACE = 50
+#: How many sheets are counted in one go.
+SHEETS_AT_ONCE = 100_000
 ITEM_KEY = ["CO_ITEM", "CO_POSICAO", "CO_PROVA", "SOURCE_FILE"]
 
 
@@ -140,6 +146,53 @@ def sheet_items(items: DataFrame) -> DataFrame:
     return items.withColumn("area", position_area(pos)).withColumn("idx", sheet_index(F.col("area"), pos, F.col("TP_LINGUA")))
 
 
+def _character_counts(rows: pa.Table, keys: Sequence[str], sums: Sequence[str]) -> pa.Table:
+    """The rows of :func:`character_counts` for some sheets."""
+    group = rows.select(keys).to_pandas().groupby(list(keys), sort=False, dropna=False).ngroup().to_numpy()
+    sheets = rows["respostas"].to_numpy()
+    size = np.fromiter(map(len, sheets), int, len(sheets))
+    width = max(1, size.max())
+    chars = sheets.astype(f"U{width}").view(np.uint32).reshape(-1, width)
+    seen = np.bincount(chars.ravel()) > 0
+    letters, letter = np.flatnonzero(seen), np.cumsum(seen) - 1
+    held = np.arange(width) < size[:, None]
+    cell = ((group[:, None] * width + np.arange(width)) * len(letters) + letter[chars])[held]
+    found, cell = np.unique(cell, return_inverse=True) if (group.max() + 1) * width * len(letters) > 4 * chars.size else (None, cell)
+    n = np.bincount(cell)
+    at = np.flatnonzero(n)
+    totals = {c: np.bincount(cell, np.repeat(rows[c].to_numpy(), size))[at] for c in sums}
+    place, which = np.divmod(at if found is None else found, len(letters))
+    out = rows.select(keys).take(np.unique(group, return_index=True)[1][place // width])
+    counted = {"idx": (place % width + 1).astype("int32"), "ch": np.array([*map(chr, letters)], object)[which], "n": n[at]} | totals
+    return pa.table([*out.columns, *map(pa.array, counted.values())], [*keys, *counted])
+
+
+def character_counts(sheets: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """``n`` sheets (and sums of double columns) for each ``keys``, place ``idx`` and character ``ch`` of the answers ``respostas``.
+
+    Sheets of one group are brought together whole, as one row each, and their characters are counted there in arrays. Exploded to
+    characters they would be some fifty times as many rows, of more kinds than a task can hold. Places that no item has are left out.
+    """
+    ship_package(sheets.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
+        for batch in batches:
+            waiting, n = [*waiting, batch], n + batch.num_rows
+            if n >= SHEETS_AT_ONCE:
+                yield from _character_counts(pa.Table.from_batches(waiting), keys, sums).to_batches()
+                waiting, n = [], 0
+        if n:
+            yield from _character_counts(pa.Table.from_batches(waiting), keys, sums).to_batches()
+
+    rows = sheets.where("respostas is not null").select(*keys, *sums, F.substring("respostas", 1, LAST_PLACE).alias("respostas"))
+    counted = {"idx": T.IntegerType(), "ch": T.StringType(), "n": T.LongType()} | {c: T.DoubleType() for c in sums}
+    types = T.StructType([*rows.select(*keys).schema, *[T.StructField(name, kind) for name, kind in counted.items()]])
+    # Sorted, so that the sheets counted in one go belong to few groups.
+    parts = rows.hint("rebalance", *keys).sortWithinPartitions(*keys).mapInArrow(count, types)
+    return parts.groupBy(*keys, "idx", "ch").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums])
+
+
 def sheet_characters(sheets: DataFrame) -> DataFrame:
     """Explode answer sheets of attended tests to ``(NU_ANO, area, CO_PROVA, idx, ch)`` rows."""
     attended = spread_to_cores(sheets.where((F.col("presenca") == PRESENT) & F.col("respostas").isNotNull()))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from microlake.plans import item_models
+from microlake.plans import item_models, items
 from microlake.plans.exam import exam_rows
 from microlake.plans.items import item_correct_rates
 
@@ -60,6 +60,19 @@ def test_bias_matches_two_by_two_tables(spark, small_dir, answers):
     assert inverted > 100
 
 
+def test_characters_are_counted_by_group_and_place(spark, monkeypatch):
+    monkeypatch.setattr(items, "SHEETS_AT_ONCE", 3)
+    # Made up for this test: marks outside ASCII, empty and missing sheets, a sheet longer than any booklet, and a group without a name.
+    sheets = [("a", "AB9é", 1.0), ("a", "ABC", 2.5), (None, "A", 4.0), ("a", "", 8.0), ("b", None, 16.0), ("b", "😀A" * 40, 0.5), (None, "A", 1.0)]
+    want = defaultdict(lambda: [0, 0.0])
+    for group, sheet, score in sheets:
+        for place, ch in enumerate((sheet or "")[: items.LAST_PLACE], 1):
+            want[group, place, ch][0] += 1
+            want[group, place, ch][1] += score
+    found = items.character_counts(spark.createDataFrame(sheets, "g string, respostas string, nota double"), ["g"], ["nota"])
+    assert {(r.g, r.idx, r.ch): [r.n, r.nota] for r in found.collect()} == want
+
+
 def mean_log_likelihood(a, b, c, theta, right):
     """For arrays of parameters, over all answers."""
     p = c[:, None] + (1 - c[:, None]) / (1 + np.exp(-a[:, None] * (theta - b[:, None])))
