@@ -2,7 +2,7 @@
 
 Ability is taken from each candidate's own subject score on the published scale
 (score = 500 + 100 theta) and rounded to a 0.1 grid. Spark counts attempts and correct answers
-per item and ability bin (the sheets are exploded and pre-aggregated before any shuffle), so
+per item and ability bin, before the sheets' characters are joined to the items, so
 every item arrives at its fit with at most 81 bins whatever the number of candidates. Each item
 is then fitted by maximum a posteriori of the binomial bin counts under
 ``P(theta) = c + (1 - c) / (1 + exp(-a (theta - b)))`` with weak priors and a deterministic
@@ -15,9 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microlake.operators.shape import spread_to_cores
 from microlake.plans.exam import PRESENT, exam_rows, sheet_columns, subject_sheets
-from microlake.plans.items import bank, sheet_items
+from microlake.plans.items import bank, character_counts, sheet_items
 from microlake.session import ship_package
 
 GRID_STEP = 0.1
@@ -32,11 +31,8 @@ def ability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = subject_sheets(exam_rows(spark, data_dir, sheet_columns(True)))
     ok = (F.col("presenca") == PRESENT) & F.col("respostas").isNotNull() & F.col("nota").isNotNull()
     theta = F.round(F.least(F.greatest((F.col("nota") - 500.0) / 100.0, F.lit(-4.0)), F.lit(4.0)) / GRID_STEP) * GRID_STEP
-    chars = spread_to_cores(sheets.where(ok)).select(
-        "NU_ANO", "area", "CO_PROVA", theta.alias("theta"), F.posexplode(F.split("respostas", "")).alias("pos", "ch")
-    )
-    chars = chars.where((F.length("ch") == 1) & (F.col("ch") != "9"))
-    return chars.groupBy("NU_ANO", "area", "CO_PROVA", (F.col("pos") + 1).alias("idx"), "theta", "ch").agg(F.count(F.lit(1)).alias("n"))
+    sheet = sheets.where(ok).select("NU_ANO", "area", "CO_PROVA", theta.alias("theta"), "respostas")
+    return character_counts(sheet, ["NU_ANO", "area", "CO_PROVA", "theta"]).where(F.col("ch") != "9")
 
 
 # Weak priors (a maximum a posteriori fit, as item calibration commonly uses): log a ~ N(0, 0.5),
