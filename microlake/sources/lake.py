@@ -6,7 +6,8 @@ classpath; then ``replaceWhere`` and ``overwriteSchema`` are passed through as o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,22 @@ def read_table(
     return reader.load(path)
 
 
+#: Partitions that one task writes side by side; only a task with rows of more of them sorts its rows first.
+OPEN_PARTITIONS = 8
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Lets tasks write the few partitions of a table side by side, instead of holding all their rows to sort them by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -53,7 +70,8 @@ def write_table(
         writer = writer.options(**options)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.save(path)
+    with unsorted_writes(df.sparkSession):
+        writer.save(path)
 
 
 def _table_schema(spark: SparkSession, path: str, table_format: str) -> T.StructType | None:
@@ -125,13 +143,7 @@ def replace_partitions(
         where = f"{column} IN ({', '.join(repr(v) for v in values)})"
         write_table(checked, path, "overwrite", "delta", column, {"replaceWhere": where})
     else:
-        (
-            checked.write.format(table_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .save(path)
-        )
+        write_table(checked, path, "overwrite", table_format, column, {"partitionOverwriteMode": "dynamic"})
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value: str, table_format: str = "parquet") -> None:

@@ -123,3 +123,13 @@ def test_find_files_and_footprint(spark, scratch):
     assert folder_footprint(spark, folder, "kb") == pytest.approx((1024 + 2048 + 10) / 1024)
     with pytest.raises(ValueError):
         folder_footprint(spark, folder, "tb")
+
+
+def test_partitions_are_written_without_sorting_whole_tasks(spark, scratch):
+    from microlake.sources.lake import OPEN_PARTITIONS, store_by
+
+    runs = lambda n, name: store_by(spark.range(0, 600, 1, 1).selectExpr("id", f"cast(id % {n} as string) as part"), f"{scratch}/{name}", "part")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    for n in (2, 3 * OPEN_PARTITIONS):  # the second has more partitions than a task keeps open
+        assert sorted((r.id, r.part) for r in runs(n, f"by{n}").collect()) == [(i, str(i % n)) for i in range(600)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
