@@ -69,16 +69,19 @@ def latest_delivery_state(state: DataFrame | None, delivery: DataFrame, key: str
     one file stay visible as a conflict) and exact repeats collapse. Applying the same delivery
     again changes nothing, and the order in which rows of one file arrive does not matter.
 
-    What each key keeps is decided on its file order and a hash of the row alone, in one aggregate that is partly done before
-    the shuffle. The full rows then move once, to the join with that decision, where AQE can split a key that holds many of them.
+    Only keys that come more than once have anything to decide. They are found from the key column alone and stored, so that Spark
+    knows how many there are. Where they fit in memory, the rows of all other keys stay in place, however wide they are.
     """
-    both = delivery if state is None else state.drop(CONFLICT).unionByName(delivery)
-    hashed = both.withColumn("__row", row_hash(both.columns))
+    both = (delivery if state is None else state.drop(CONFLICT).unionByName(delivery)).where(F.col(key).isNotNull())
+    repeated = both.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
+    repeated = store(repeated, f"{run_folder(both.sparkSession, 'repeated-keys')}/keys")
+    once = both.join(repeated, key, "left_anti").withColumn(CONFLICT, F.lit(False))
+    hashed = both.join(repeated, key, "left_semi").withColumn("__row", row_hash(both.columns))
     # The greatest hash of the latest file and, by its complement, the least: they differ if the file's rows do.
     latest = hashed.groupBy(key).agg(F.max(F.struct(order, "__row")).alias("most"), F.max(F.struct(order, F.bitwise_not("__row").alias("row"))).alias("least"))
     decided = latest.select(key, F.col("most")[order].alias("__latest"), (F.col("most.__row") != F.bitwise_not("least.row")).alias(CONFLICT))
     kept = hashed.join(decided, key).where(F.col(order) == F.col("__latest")).dropDuplicates([key, "__row"])
-    return kept.select(*both.columns, CONFLICT)
+    return once.unionByName(kept.select(*both.columns, CONFLICT))
 
 
 def split_conflicts(state: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,9 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from microlake.plans.loads import REGISTRATION_COLUMNS, split_conflicts
+from microlake.plans.loads import REGISTRATION_COLUMNS, latest_delivery_state, split_conflicts
 from microlake.streaming.exam_counts import start_year_counts, year_counts
 from microlake.streaming.exam_upsert import current_state, start_upsert
 from microlake.streaming.sources import delivery_stream
@@ -80,3 +81,13 @@ def test_unreadable_commit_log_stops_the_upsert(spark, small_dir, scratch):
         f.write("deliberately damaged for this test")
     with pytest.raises(Exception, match="part-0"):
         current_state(spark, root)
+
+
+def test_upsert_moves_only_rows_of_repeated_keys(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id as k", "spark_partition_id() as part", "1 as year")
+    later = spark.createDataFrame([(7, 0, 2), (7, 0, 2), (9, 3, 1), (11, 0, 0)], "k long, part int, year int")
+    state = latest_delivery_state(rows.withColumn("conflito", F.lit(False)), later, "k", "year")
+    found = state.withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.k, r.year, r.conflito) for r in found if r.k in (7, 9, 11)) == [(7, 2, False), (9, 1, True), (9, 1, True), (11, 1, False)]
+    alone = [r for r in found if r.k not in (7, 9, 11)]
+    assert len(alone) == 397 and all(r.now == r.part for r in alone)
