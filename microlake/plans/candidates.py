@@ -54,16 +54,23 @@ def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates whose profile and test city nobody else in the edition has, with every column and with each one withheld.
 
-    Each row is counted once for every withheld column. A profile is unique if its first and last candidate are the same, which
-    needs no list of the candidates behind it.
+    A profile is unique if its first and last candidate are the same, which needs no list of the candidates behind it. Full profiles
+    are worked out first, and those with a column withheld from them. There a profile is two 64-bit sums of its columns' hashes, from
+    which a withheld column is taken out again.
     """
     rows = exam_rows(spark, data_dir, ["NU_ANO", "NU_INSCRICAO", *IDENTIFYING])
-    profile = lambda withheld: F.struct(*[(F.lit(None).cast("string") if c == withheld else F.col(c)).alias(c) for c in IDENTIFYING])
-    versions = F.array(*[F.struct(F.lit(c or "nenhuma").alias("omitida"), profile(c).alias("perfil")) for c in (None, *IDENTIFYING)])
     # Candidates as numbers, which partial aggregation keeps in place.
-    each = rows.select("NU_ANO", F.xxhash64("NU_INSCRICAO").alias("id"), F.inline(versions))
-    profiles = each.groupBy("NU_ANO", "omitida", "perfil").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    alone = profiles.groupBy("NU_ANO", "omitida").agg(F.count_distinct(F.when(F.col("first") == F.col("last"), F.col("first"))).alias("unicos"))
+    full = rows.groupBy("NU_ANO", *IDENTIFYING).agg(F.min(F.xxhash64("NU_INSCRICAO")).alias("first"), F.max(F.xxhash64("NU_INSCRICAO")).alias("last"))
+    marks = [[F.xxhash64(F.lit(half), F.lit(c), F.col(c).isNull(), F.col(c)) for c in IDENTIFYING] for half in (1, 2)]
+    hashed = full.select("NU_ANO", "first", "last", *[F.array(*columns).alias(f"marks{half}") for half, columns in enumerate(marks)])
+    whole = [F.aggregate(f"marks{half}", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)).alias(f"all{half}") for half in (0, 1)]
+    held = hashed.select("*", *whole)
+    without = lambda half, k: F.col(f"all{half}").bitwiseXOR(F.col(f"marks{half}")[k - 1]) if k else F.col(f"all{half}")
+    versions = F.array(*[F.struct(F.lit(k).alias("k"), without(0, k).alias("p"), without(1, k).alias("q")) for k in range(len(IDENTIFYING) + 1)])
+    each = held.select("NU_ANO", "first", "last", F.inline(versions))
+    profiles = each.groupBy("NU_ANO", "k", "p", "q").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    omitted = F.array(*[F.lit(name) for name in ("nenhuma", *IDENTIFYING)])[F.col("k")].alias("omitida")
+    alone = profiles.groupBy("NU_ANO", "k").agg(F.count_distinct(F.when(F.col("first") == F.col("last"), F.col("first"))).alias("unicos")).select("NU_ANO", omitted, "unicos")
     candidates = rows.groupBy("NU_ANO").agg(F.count_distinct("NU_INSCRICAO").alias("candidatos"))
     return alone.join(candidates, "NU_ANO").select("NU_ANO", "omitida", "candidatos", "unicos")
 
