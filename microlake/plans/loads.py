@@ -60,6 +60,21 @@ def edition_counts(table: DataFrame, column: str, key: str) -> DataFrame:
 FILE_ORDER = "__file_year"
 #: Whether a registration's latest file holds it in different versions.
 CONFLICT = "conflito"
+REPEATED = "__repeated"
+
+
+def mark_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Mark every row whose key comes more than once, without moving the rows; a few others may be marked too.
+
+    The hashes of repeated keys set bits in a table of at most 2**20 words of 64 bits, which goes to every task. Its size has that
+    limit whatever the number of keys; with many millions of repeated ones, more of the other rows are marked.
+    """
+    word, bit = F.shiftrightunsigned("__hash", 44).alias("__word"), F.col("__hash").bitwiseAND(63).cast("int").alias("__bit")
+    repeated = df.groupBy(F.xxhash64(key).alias("__hash")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(word, bit)
+    words = repeated.groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits"))
+    words = F.broadcast(store(words, f"{run_folder(df.sparkSession, 'repeated-keys')}/words"))
+    placed = df.withColumn("__hash", F.xxhash64(key)).select(*df.columns, word, bit)
+    return placed.join(words, "__word", "left").select(*df.columns, F.coalesce(F.getbit("__bits", "__bit") == 1, F.lit(False)).alias(REPEATED))
 
 
 def latest_delivery_state(state: DataFrame | None, delivery: DataFrame, key: str, order: str = FILE_ORDER) -> DataFrame:
@@ -69,14 +84,13 @@ def latest_delivery_state(state: DataFrame | None, delivery: DataFrame, key: str
     one file stay visible as a conflict) and exact repeats collapse. Applying the same delivery
     again changes nothing, and the order in which rows of one file arrive does not matter.
 
-    Only keys that come more than once have anything to decide. They are found from the key column alone and stored, so that Spark
-    knows how many there are. Where they fit in memory, the rows of all other keys stay in place, however wide they are.
+    Only keys that come more than once have anything to decide. The rows of all others stay in place, however wide they are and
+    however many keys are repeated.
     """
     both = (delivery if state is None else state.drop(CONFLICT).unionByName(delivery)).where(F.col(key).isNotNull())
-    repeated = both.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
-    repeated = store(repeated, f"{run_folder(both.sparkSession, 'repeated-keys')}/keys")
-    once = both.join(repeated, key, "left_anti").withColumn(CONFLICT, F.lit(False))
-    hashed = both.join(repeated, key, "left_semi").withColumn("__row", row_hash(both.columns))
+    marked = mark_repeats(both, key)
+    once = marked.where(~F.col(REPEATED)).select(*both.columns, F.lit(False).alias(CONFLICT))
+    hashed = marked.where(REPEATED).select(*both.columns, row_hash(both.columns).alias("__row"))
     # The greatest hash of the latest file and, by its complement, the least: they differ if the file's rows do.
     latest = hashed.groupBy(key).agg(F.max(F.struct(order, "__row")).alias("most"), F.max(F.struct(order, F.bitwise_not("__row").alias("row"))).alias("least"))
     decided = latest.select(key, F.col("most")[order].alias("__latest"), (F.col("most.__row") != F.bitwise_not("least.row")).alias(CONFLICT))

@@ -91,3 +91,37 @@ def test_upsert_moves_only_rows_of_repeated_keys(spark):
     assert sorted((r.k, r.year, r.conflito) for r in found if r.k in (7, 9, 11)) == [(7, 2, False), (9, 1, True), (9, 1, True), (11, 1, False)]
     alone = [r for r in found if r.k not in (7, 9, 11)]
     assert len(alone) == 397 and all(r.now == r.part for r in alone)
+
+
+def test_upsert_leaves_rows_in_place_however_many_keys_repeat(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    # As if the repeated keys were too many to send to every task.
+    spark.conf.set(setting, -1)
+    try:
+        rows = spark.range(0, 400, 1, 4).selectExpr("id as k", "spark_partition_id() as part", "1 as year")
+        later = spark.createDataFrame([(7, 0, 2), (9, 3, 1)], "k long, part int, year int")
+        found = latest_delivery_state(rows, later, "k", "year").withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.k, r.year, r.conflito) for r in found if r.k in (7, 9)) == [(7, 2, False), (9, 1, True), (9, 1, True)]
+    alone = [r for r in found if r.k not in (7, 9)]
+    assert len(alone) == 398 and all(r.now == r.part for r in alone)
+
+
+def test_a_batch_writes_only_its_own_registrations(spark, scratch):
+    from microlake.streaming.exam_upsert import upsert_batch
+
+    # Made up for the test; the second batch brings an older file's row, a conflict within a file, and a repeat.
+    batches = [
+        [("1", "a", "f_2019.csv"), ("2", "a", "f_2019.csv"), ("3", "a", "f_2018.csv"), ("4", "a", "f_2018.csv")],
+        [("1", "b", "f_2018.csv"), ("2", "b", "f_2019.csv"), ("4", "a", "f_2018.csv")],
+        [("3", "c", "f_2020.csv")],
+    ]
+    root = os.path.join(scratch, "batches")
+    for i, rows in enumerate(batches):
+        upsert_batch(spark.createDataFrame(rows, "NU_INSCRICAO string, v string, SOURCE_FILE string"), i, root)
+    assert [spark.read.parquet(f"{root}/state/v={i}").count() for i in range(3)] == [4, 3, 1]
+    table, quarantine = split_conflicts(current_state(spark, root), "NU_INSCRICAO")
+    assert sorted((r.NU_INSCRICAO, r.v) for r in table.collect()) == [("1", "a"), ("3", "c"), ("4", "a")]
+    assert sorted((r.NU_INSCRICAO, r.v) for r in quarantine.collect()) == [("2", "a"), ("2", "b")]
